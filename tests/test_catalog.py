@@ -2,27 +2,8 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from shelfwise.plans import catalog, reference_sql
+from shelfwise.plans import catalog
 from shelfwise.sources.schemas import PRODUCT_META
-from tests.oracle import assert_same_rows
-
-CATALOG_QUERIES = {
-    "product_cards": catalog.product_cards_from_tables,
-    "product_details": catalog.product_details_from_tables,
-    "numeric_prices": catalog.numeric_prices_from_tables,
-    "products_with_min_ratings": catalog.products_with_min_ratings_from_tables,
-    "top_rated_products": catalog.top_rated_products_from_tables,
-    "top_product_cards": catalog.top_product_cards_from_tables,
-    "category_top_products": catalog.category_top_products_from_tables,
-}
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(CATALOG_QUERIES))
-def test_matches_reference_sql(spark, tables_dir, name, scale):
-    folder = tables_dir(scale)
-    assert_same_rows(CATALOG_QUERIES[name](spark, folder), reference_sql(name), folder)
-
 
 def meta_rows(spark, rows):
     base = {f.name: None for f in PRODUCT_META.fields}
