@@ -36,9 +36,9 @@ def normalise(v):
         return ("ts", int(v.timestamp() * 1_000_000))
     if isinstance(v, dict):
         return tuple(sorted((k, normalise(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(normalise(x) for x in v)
     if hasattr(v, "asDict"):
+        return tuple(sorted((k, normalise(x)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
         return tuple(normalise(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
