@@ -184,3 +184,38 @@ def score_reviews_with_saved_model_from_tables(spark: SparkSession, tables_dir:
         t.path("item_factors"),
         out,
     )
+
+
+def approx_user_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K) -> DataFrame:
+    """As ``user_top_k`` through an IVF index: fast on large catalogs, with
+    lists that may miss a few of the exact best items."""
+    from shelfwise.operators.ann import approx_top_k_scores
+
+    return approx_top_k_scores(user_factors, item_factors, k=k).select(
+        F.col("query_id").alias("num_id"),
+        "rank",
+        F.col("candidate_id").alias("num_product"),
+        F.col("score").alias("rating"),
+    )
+
+
+def approx_similar_neighbours(item_factors: DataFrame, k: int = TOP_K) -> DataFrame:
+    """As ``similar_neighbours`` through an IVF index."""
+    from shelfwise.operators.ann import approx_top_k_scores
+
+    return approx_top_k_scores(item_factors, item_factors, k=k, cosine=True, exclude_self=True).select(
+        F.col("query_id").alias("product1"),
+        F.col("rank").alias("position"),
+        F.col("candidate_id").alias("product2"),
+        F.col("score").alias("similarity"),
+    )
+
+
+def approx_user_top10_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return approx_user_top_k(t.user_factors(), t.item_factors())
+
+
+def approx_similar_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return approx_similar_neighbours(t.item_factors())
