@@ -41,6 +41,8 @@ from shelfwise.operators.topk import (
 )
 
 DEFAULT_PROBE_FRACTION = 0.7
+# Below this many candidates an exact scan is cheaper than building an index.
+DEFAULT_EXACT_BELOW = 50_000
 KMEANS_ITER = 20
 SEED = 42
 
@@ -57,8 +59,13 @@ def approx_top_k_scores(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
     seed: int = SEED,
     decimals: int = DECIMALS,
+    exact_below: int = DEFAULT_EXACT_BELOW,
 ) -> DataFrame:
-    """Approximate ``top_k_scores``: same output columns and ordering rules."""
+    """Approximate ``top_k_scores``: same output columns and ordering rules.
+
+    Catalogs with fewer than ``exact_below`` candidates are scanned exactly,
+    since there the index costs more to build than it saves.
+    """
     spark = queries.sparkSession
     q = queries.select(F.col("id").cast("long").alias("id"), "features")
     c = candidates.select(F.col("id").cast("long").alias("id"), "features")
@@ -69,6 +76,9 @@ def approx_top_k_scores(
     n, dim = int(stats["n"]), int(stats["d"] or 0)
     if n == 0:
         return spark.createDataFrame([], RESULT_SCHEMA)
+    if n < exact_below:
+        return top_k_scores(queries, candidates, k=k, cosine=cosine, exclude_self=exclude_self,
+                            max_broadcast_bytes=max_broadcast_bytes)
     if n * (2 * dim + 2) * 8 > max_broadcast_bytes:
         return top_k_scores(queries, candidates, k=k, cosine=cosine, exclude_self=exclude_self,
                             max_broadcast_bytes=0)

@@ -186,12 +186,12 @@ def score_reviews_with_saved_model_from_tables(spark: SparkSession, tables_dir:
     )
 
 
-def approx_user_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K) -> DataFrame:
+def approx_user_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K, **index_options) -> DataFrame:
     """As ``user_top_k`` through an IVF index: fast on large catalogs, with
     lists that may miss a few of the exact best items."""
     from shelfwise.operators.ann import approx_top_k_scores
 
-    return approx_top_k_scores(user_factors, item_factors, k=k).select(
+    return approx_top_k_scores(user_factors, item_factors, k=k, **index_options).select(
         F.col("query_id").alias("num_id"),
         "rank",
         F.col("candidate_id").alias("num_product"),
@@ -199,11 +199,13 @@ def approx_user_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int =
     )
 
 
-def approx_similar_neighbours(item_factors: DataFrame, k: int = TOP_K) -> DataFrame:
+def approx_similar_neighbours(item_factors: DataFrame, k: int = TOP_K, **index_options) -> DataFrame:
     """As ``similar_neighbours`` through an IVF index."""
     from shelfwise.operators.ann import approx_top_k_scores
 
-    return approx_top_k_scores(item_factors, item_factors, k=k, cosine=True, exclude_self=True).select(
+    return approx_top_k_scores(
+        item_factors, item_factors, k=k, cosine=True, exclude_self=True, **index_options
+    ).select(
         F.col("query_id").alias("product1"),
         F.col("rank").alias("position"),
         F.col("candidate_id").alias("product2"),

@@ -30,7 +30,9 @@ def recall(approx, exact, qcol, ccol, scol):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_user_top10_recall(spark, tables_dir, scale):
     folder = tables_dir(scale)
-    approx = model.approx_user_top10_from_tables(spark, folder)
+    users = spark.read.parquet(folder + "/user_factors.parquet")
+    items = spark.read.parquet(folder + "/item_factors.parquet")
+    approx = model.approx_user_top_k(users, items, exact_below=0)
     exact = model.user_top10_from_factors_from_tables(spark, folder)
     assert recall(approx, exact, "num_id", "num_product", "rating") >= 0.9
     joined = approx.join(exact.select("num_id", "num_product", F.col("rating").alias("x")), ["num_id", "num_product"])
@@ -40,8 +42,15 @@ def test_user_top10_recall(spark, tables_dir, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_similar_products_recall(spark, tables_dir, scale):
     folder = tables_dir(scale)
-    approx = model.approx_similar_products_from_tables(spark, folder)
     items = spark.read.parquet(folder + "/item_factors.parquet")
+    approx = model.approx_similar_neighbours(items, exact_below=0)
     exact = model.similar_neighbours(items)
     assert recall(approx, exact, "product1", "product2", "similarity") >= 0.9
     assert approx.filter(F.col("product1") == F.col("product2")).count() == 0
+
+
+def test_small_catalogs_are_scanned_exactly(spark, tables_dir):
+    folder = tables_dir("sf0.001")
+    approx = model.approx_user_top10_from_tables(spark, folder)
+    exact = model.user_top10_from_factors_from_tables(spark, folder)
+    assert sorted(approx.collect()) == sorted(exact.collect())
