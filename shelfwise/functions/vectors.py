@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,9 @@ def is_zero_vector(a: Column) -> Column:
 def cosine(a: Column, b: Column) -> Column:
     """dot / (norm * norm); null when either vector is all zeros."""
     return F.try_divide(dot(a, b), norm(a) * norm(b))
+
+
+def with_cosine(pairs: DataFrame, left: str, right: str, out: str = "similarity") -> DataFrame:
+    """Score a table of vector pairs by cosine similarity, in double; null
+    when either vector is all zeros."""
+    return pairs.withColumn(out, cosine(F.col(left), F.col(right)))

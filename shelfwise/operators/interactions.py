@@ -43,8 +43,21 @@ def with_split_side(interactions: DataFrame, seed: int = 42) -> DataFrame:
     return interactions.withColumn("side", F.when(train, "train").otherwise("test"))
 
 
-def split_ratings(interactions: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(train, test) by the stable hash rule, about 80/20."""
+def split_ratings(
+    interactions: DataFrame, seed: int = 42, method: str = "hash", train_fraction: float = 0.8
+) -> tuple[DataFrame, DataFrame]:
+    """(train, test), about 80/20.
+
+    ``method="hash"`` (the default) uses the stable md5 rule of the pair: the
+    same on every run and partitioning, with repeat ratings of a pair on one
+    side.  ``method="random"`` is Spark's seeded ``randomSplit``, whose rows
+    depend on the input's partitioning.
+    """
+    if method == "random":
+        train, test = interactions.randomSplit([train_fraction, 1.0 - train_fraction], seed=seed)
+        return train, test
+    if method != "hash":
+        raise ValueError(f"unknown split method {method!r}")
     sided = with_split_side(interactions, seed)
     cols = interactions.columns
     return (

@@ -29,3 +29,10 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose size is bounded by construction (a top-k, a
     fixed list of statuses).  Only call it on such sides."""
     return F.broadcast(df)
+
+
+def lookup(table: DataFrame, keys: DataFrame, on: str | list[str], columns: list[str] | None = None) -> DataFrame:
+    """The rows of ``table`` whose key appears in ``keys``, projected to
+    ``columns``: a batch of point lookups answered by one semi join."""
+    hits = table.join(keys.select(*([on] if isinstance(on, str) else on)), on, "left_semi")
+    return hits.select(*columns) if columns else hits

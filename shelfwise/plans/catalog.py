@@ -66,8 +66,10 @@ def with_min_ratings(meta: DataFrame, n: int = MIN_RATINGS) -> DataFrame:
 
 
 def products_with_min_ratings(meta: DataFrame, n: int = MIN_RATINGS) -> DataFrame:
-    records = catalog_records(meta.select("parent_asin", "average_rating", "rating_number"))
-    return with_min_ratings(records, n)
+    """Copies of a record are identical, so the threshold is applied before
+    removing them: it reaches the scan and shrinks the deduplicating shuffle."""
+    eligible = with_min_ratings(meta.select("parent_asin", "average_rating", "rating_number"), n)
+    return catalog_records(eligible)
 
 
 def top_rated_products(
@@ -77,8 +79,7 @@ def top_rated_products(
 
     Projects the three needed columns first so the scan reads only them.
     """
-    records = catalog_records(meta.select("parent_asin", "average_rating", "rating_number"))
-    ranked = top_k(with_min_ratings(records, min_ratings), leaderboard_order(), k)
+    ranked = top_k(products_with_min_ratings(meta, min_ratings), leaderboard_order(), k)
     return ranked.select(
         F.col("rank").cast("int"), "parent_asin", "average_rating", "rating_number"
     )
@@ -103,10 +104,10 @@ def category_top_products(
     meta: DataFrame, min_ratings: int = MIN_RATINGS, k: int = LEADERBOARD_SIZE
 ) -> DataFrame:
     """The leaderboard computed within each main category."""
-    records = catalog_records(
-        meta.select("parent_asin", "main_category", "average_rating", "rating_number")
+    columns = meta.select("parent_asin", "main_category", "average_rating", "rating_number")
+    eligible = catalog_records(
+        with_min_ratings(columns, min_ratings).filter(F.col("main_category").isNotNull())
     )
-    eligible = with_min_ratings(records, min_ratings).filter(F.col("main_category").isNotNull())
     ranked = top_k_per_group(eligible, "main_category", leaderboard_order(), k)
     return ranked.select(
         "main_category",
@@ -134,6 +135,14 @@ def stringify_metadata(meta: DataFrame) -> DataFrame:
     return stringify(catalog_records(meta))
 
 
+def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace each text column in ``columns`` by its value as a double;
+    text that is not a plain decimal number becomes null."""
+    return df.select(
+        *[cf.numeric_price(c).alias(c) if c in columns else F.col(c) for c in df.columns]
+    )
+
+
 def pack_metadata(
     meta: DataFrame, key: str = "parent_asin", numeric: tuple[str, ...] = ("price",)
 ) -> DataFrame:
