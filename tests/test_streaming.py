@@ -11,6 +11,7 @@ from shelfwise.streaming import signups
 
 
 def review(user, product, rating, day, text="t"):
+    """A made-up review row for the tests."""
     base = {f.name: None for f in REVIEWS.fields}
     base.update(
         user_id=user,
