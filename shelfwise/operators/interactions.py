@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import hash_split_is_train
+from shelfwise.operators.joins import skew_aware_join
 
 
 def build_interactions(
@@ -23,18 +24,20 @@ def build_interactions(
     the way the scoring job does) is a ``products`` key, both as exact text.
     Repeat reviews and re-sent copies each give a row.  Null keys never match.
 
-    The dictionaries are joined as lookup tables: Spark broadcasts them while
-    their files are small and otherwise shuffles, letting adaptive execution
-    split a product that holds a large share of all reviews.
+    The dictionaries are joined with ``skew_aware_join``: broadcast while
+    small, and otherwise with hot keys (a product or reviewer holding a large
+    share of all reviews) split off to a broadcast join of their own.
     """
     r = reviews.select("user_id", F.col(item_key).alias("_item"), "rating", *extra_columns)
     if drop_null_ratings:
         r = r.filter(F.col("rating").isNotNull())
     u = users.select("user_id", F.col("num").alias("num_id"))
     p = products.select(F.col("parent_asin").alias("_item"), F.col("num").alias("num_product"))
-    return r.join(u, "user_id").join(p, "_item").select(
-        "num_id", "num_product", "rating", *extra_columns
-    )
+    if r.isStreaming:
+        joined = r.join(u, "user_id").join(p, "_item")
+    else:
+        joined = skew_aware_join(skew_aware_join(r, u, "user_id"), p, "_item")
+    return joined.select("num_id", "num_product", "rating", *extra_columns)
 
 
 def with_split_side(interactions: DataFrame, seed: int = 42) -> DataFrame:

@@ -95,3 +95,17 @@ def test_random_and_hash_splits_cover_every_row(spark, tables_dir):
     for method in ("hash", "random"):
         train, test = split_ratings(ratings, method=method)
         same_multiset(train.unionByName(test), ratings)
+
+
+def test_skew_aware_join_splits_hot_keys_without_changing_rows(spark):
+    from shelfwise.operators.joins import skew_aware_join
+
+    rows = [("hot", i) for i in range(300)] + [(f"k{i % 40}", i) for i in range(200)] + [(None, 1), ("gone", 2)]
+    facts = spark.createDataFrame(rows, "key string, v int")
+    dictionary = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 2) for i in range(40)], "key string, num long")
+    plain = facts.join(dictionary, "key")
+    split = skew_aware_join(facts, dictionary, "key", max_broadcast_rows=5, hot_share=0.2)
+    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(split.collect()) == sorted(plain.collect())
+    left = skew_aware_join(facts, dictionary, "key", how="left", max_broadcast_rows=5, hot_share=0.2)
+    assert sorted(left.collect(), key=str) == sorted(facts.join(dictionary, "key", "left").collect(), key=str)
