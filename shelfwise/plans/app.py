@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import parse_integer
 from shelfwise.operators.dedup import catalog_records
 from shelfwise.sources.tables import Tables
+from shelfwise.operators.joins import skew_aware_join
 
 
 def requests_of(requests: DataFrame, kind: str) -> DataFrame:
@@ -22,7 +23,7 @@ def login_checks(requests: DataFrame, users: DataFrame) -> DataFrame:
     """
     logins = requests_of(requests, "login").select("request_id", parse_integer(F.col("value")).alias("num"))
     known = users.select("num", F.lit(True).alias("_known")).dropDuplicates(["num"])
-    return logins.join(known, "num", "left").select(
+    return skew_aware_join(logins, known, "num", "left").select(
         "request_id", "num", F.coalesce(F.col("_known"), F.lit(False)).alias("ok")
     )
 
@@ -33,7 +34,7 @@ def signup_checks(requests: DataFrame, users: DataFrame) -> DataFrame:
     taken = users.select(F.col("user_id").alias("value"), F.lit(True).alias("_taken")).dropDuplicates(
         ["value"]
     )
-    return signups.join(taken, "value", "left").select(
+    return skew_aware_join(signups, taken, "value", "left").select(
         "request_id",
         "value",
         F.when(F.col("value").isNotNull(), F.coalesce(F.col("_taken"), F.lit(False))).alias("taken"),
@@ -46,7 +47,7 @@ def requested_product_records(requests: DataFrame, meta: DataFrame) -> DataFrame
     records = catalog_records(meta).select(
         "parent_asin", "title", "average_rating", "rating_number", "price"
     )
-    return pages.join(records, "parent_asin").select(
+    return skew_aware_join(pages, records, "parent_asin").select(
         "request_id", "parent_asin", "title", "average_rating", "rating_number", "price"
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import non_empty
 from shelfwise.functions.vectors import is_zero_vector
 from shelfwise.sources.tables import Tables
+from shelfwise.operators.joins import skew_aware_join
 
 
 def _flag(df: DataFrame, key: str, alias: str, flag: str) -> DataFrame:
@@ -31,9 +32,9 @@ def dangling_references(
 ) -> DataFrame:
     """Eleven checks, one row each: ``check_name`` and the count ``n``."""
     r = reviews.select("user_id", "parent_asin", "asin")
-    r = r.join(_flag(users, "user_id", "user_id", "_u"), "user_id", "left")
-    r = r.join(_flag(products, "parent_asin", "parent_asin", "_p"), "parent_asin", "left")
-    r = r.join(_flag(products, "parent_asin", "asin", "_v"), "asin", "left")
+    r = skew_aware_join(r, _flag(users, "user_id", "user_id", "_u"), "user_id", "left")
+    r = skew_aware_join(r, _flag(products, "parent_asin", "parent_asin", "_p"), "parent_asin", "left")
+    r = skew_aware_join(r, _flag(products, "parent_asin", "asin", "_v"), "asin", "left")
     review_checks = r.agg(
         F.count_if(~non_empty(F.col("user_id"))).alias("reviews_null_user"),
         F.count_if(non_empty(F.col("user_id")) & F.col("_u").isNull()).alias("reviews_unknown_user"),
@@ -75,8 +76,7 @@ def cold_start_users(users: DataFrame, user_factors: DataFrame, reviews: DataFra
     """Registered users without a factor vector, with their review row counts."""
     cold = users.join(user_factors.select(F.col("id").alias("num")), "num", "left_anti")
     counts = (
-        reviews.select("user_id")
-        .join(cold.select("user_id"), "user_id", "left_semi")
+        skew_aware_join(reviews.select("user_id"), cold.select("user_id"), "user_id", "left_semi")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("review_rows"))
     )
@@ -96,7 +96,7 @@ def products_without_neighbours(products: DataFrame, item_factors: DataFrame) ->
 def variant_join_loss(reviews: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, reviews matched by ``parent_asin`` against those matched by ``asin``."""
     rated = reviews.filter(F.col("rating").isNotNull()).select("user_id", "parent_asin", "asin")
-    known = rated.join(users.select("user_id"), "user_id", "left_semi")
+    known = skew_aware_join(rated, users.select("user_id"), "user_id", "left_semi")
     by_parent = known.groupBy(F.col("parent_asin")).agg(F.count(F.lit(1)).alias("by_parent"))
     by_variant = known.groupBy(F.col("asin").alias("parent_asin")).agg(
         F.count(F.lit(1)).alias("by_variant")
