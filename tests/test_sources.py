@@ -109,3 +109,15 @@ def test_skew_aware_join_splits_hot_keys_without_changing_rows(spark):
     assert sorted(split.collect()) == sorted(plain.collect())
     left = skew_aware_join(facts, dictionary, "key", how="left", max_broadcast_rows=5, hot_share=0.2)
     assert sorted(left.collect(), key=str) == sorted(facts.join(dictionary, "key", "left").collect(), key=str)
+
+
+def test_api_exports_resolve(spark):
+    import shelfwise.api as api
+
+    missing = [n for n in api.__all__ if not hasattr(api, n)]
+    assert not missing
+    users = spark.createDataFrame([("Ana", 0), ("Bo", 3)], "user_id string, num long")
+    # Made-up login values for the test.
+    reqs = spark.createDataFrame([(1, " 0"), (2, "3.0"), (3, "Ana"), (4, "4")], "request_id long, value string")
+    assert [r.request_id for r in api.known_users(reqs, users).collect()] == [1]
+    assert sorted(r.request_id for r in api.new_users(reqs, users).collect()) == [1, 2, 4]
