@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import StringType
 
 from shelfwise.functions import catalog as cf
 from shelfwise.operators.dedup import catalog_records
@@ -160,10 +160,6 @@ def pack_metadata(
     return meta.select(key, F.struct(*fields).alias("metadata"))
 
 
-def is_nested(field_type) -> bool:
-    return isinstance(field_type, (ArrayType, MapType, StructType))
-
-
 # Entry points over the raw tables.
 
 
