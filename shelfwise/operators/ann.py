@@ -3,12 +3,11 @@
 Item vectors (unit-normalised for cosine search) are clustered with Spark
 ML's ``KMeans`` into about sqrt(n) lists.  For every list the index keeps its
 centroid c and radius r (the largest distance of a member from c), so
-q . x <= q . c + |q| r bounds every member's score.  Each query visits lists
-in descending bound order and stops when the next bound falls below its
-current k-th score (beyond that no list can contribute) or after ``n_probe``
-lists, whichever comes first.  Stopping on the bound is exact; the
-``n_probe`` cap is what trades exactness for speed.  Returned scores are
-exact for the pairs returned.
+q . x <= q . c + |q| r bounds every member's score.  Each query probes the
+``n_probe`` lists with the highest bounds.  Work is list-major: for a batch
+of queries, every list is multiplied once with all the queries that probe
+it, and the results merge into each query's running top k.  Returned scores
+are exact for the pairs returned; only the candidate set is approximate.
 
 Like the exact operator, the index (centroids, radii and list-ordered items)
 is broadcast only after its size is checked; beyond the bound the exact
@@ -114,6 +113,7 @@ def approx_top_k_scores(
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c_ids, c_mat, cents, rad, starts = index.value
+        n_probe_lists = min(probes, len(cents))
         for batch in batches:
             if len(batch) == 0:
                 continue
@@ -122,30 +122,28 @@ def approx_top_k_scores(
             q_mat = _normalise(q_raw) if cosine else q_raw
             q_norm = np.linalg.norm(q_mat, axis=1)
             upper = q_mat @ cents.T + q_norm[:, None] * rad[None, :]
-            order = np.argsort(-upper, axis=1, kind="stable")
-            best_ids = np.full((len(q_ids), k), -1, dtype=np.int64)
-            best_scores = np.full((len(q_ids), k), -np.inf)
-            for r in range(len(q_ids)):
-                cur_ids = np.zeros(0, dtype=np.int64)
-                cur_scores = np.zeros(0)
-                for visited, li in enumerate(order[r]):
-                    if visited >= probes:
-                        break
-                    if len(cur_ids) == k and upper[r, li] < cur_scores[-1] - 10.0 ** -decimals:
-                        break
-                    lo, hi = starts[li], starts[li + 1]
-                    if lo == hi:
-                        continue
-                    s = c_mat[lo:hi] @ q_mat[r]
-                    if exclude_self:
-                        s = np.where(c_ids[lo:hi] == q_ids[r], -np.inf, s)
-                    all_ids = np.concatenate([cur_ids, c_ids[lo:hi]])
-                    all_scores = np.concatenate([cur_scores, s])
-                    keep = _order_best(all_ids[None, :], all_scores[None, :], k, decimals)[0]
-                    keep = keep[np.isfinite(all_scores[keep])]
-                    cur_ids, cur_scores = all_ids[keep], all_scores[keep]
-                best_ids[r, : len(cur_ids)] = cur_ids
-                best_scores[r, : len(cur_ids)] = cur_scores
+            probe = np.argsort(-upper, axis=1, kind="stable")[:, :n_probe_lists]
+            best_ids = np.full((len(q_ids), 0), -1, dtype=np.int64)
+            best_scores = np.full((len(q_ids), 0), -np.inf)
+            # List-major: every list is scored once, against all queries probing it.
+            for li in range(len(cents)):
+                lo, hi = starts[li], starts[li + 1]
+                rows = np.flatnonzero((probe == li).any(axis=1))
+                if lo == hi or len(rows) == 0:
+                    continue
+                s = q_mat[rows] @ c_mat[lo:hi].T
+                if exclude_self:
+                    s[q_ids[rows][:, None] == c_ids[lo:hi][None, :]] = -np.inf
+                width = max(best_ids.shape[1], min(k, best_ids.shape[1] + hi - lo))
+                if width > best_ids.shape[1]:
+                    pad = width - best_ids.shape[1]
+                    best_ids = np.hstack([best_ids, np.full((len(q_ids), pad), -1, dtype=np.int64)])
+                    best_scores = np.hstack([best_scores, np.full((len(q_ids), pad), -np.inf)])
+                all_ids = np.hstack([best_ids[rows], np.broadcast_to(c_ids[lo:hi], (len(rows), hi - lo))])
+                all_scores = np.hstack([best_scores[rows], s])
+                keep = _order_best(all_ids, all_scores, width, decimals)
+                best_ids[rows] = np.take_along_axis(all_ids, keep, axis=1)
+                best_scores[rows] = np.take_along_axis(all_scores, keep, axis=1)
             yield _emit(q_ids, best_ids, best_scores)
 
     return q.mapInPandas(score, RESULT_SCHEMA)
