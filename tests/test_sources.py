@@ -121,3 +121,14 @@ def test_api_exports_resolve(spark):
     reqs = spark.createDataFrame([(1, " 0"), (2, "3.0"), (3, "Ana"), (4, "4")], "request_id long, value string")
     assert [r.request_id for r in api.known_users(reqs, users).collect()] == [1]
     assert sorted(r.request_id for r in api.new_users(reqs, users).collect()) == [1, 2, 4]
+
+
+def test_command_line_writes_a_report(spark, tables_dir, tmp_path):
+    from shelfwise.__main__ import REPORTS, main, report_function
+
+    for names in REPORTS.values():
+        for name in names:
+            assert callable(report_function(name))
+    out = str(tmp_path / "cards")
+    main(["report", "top_product_cards", "--tables", tables_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() == 10
