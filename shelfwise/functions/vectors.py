@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two equal-length arrays, accumulated in double."""
+def dot(a: Column, b: Column, dim: int | None = None) -> Column:
+    """Dot product of two equal-length arrays, accumulated in double.
+
+    With ``dim`` (the usual vector length, e.g. a model's rank) the sum is
+    written out element by element, which stays inside whole-stage code
+    generation and runs several times faster than the general form; vectors
+    of another length still take the general form.
+    """
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
+    general = F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
+    if not dim:
+        return general
+    explicit = reduce(operator.add, [a[i].cast("double") * b[i].cast("double") for i in range(dim)])
+    same_length = (F.size(a) == F.lit(dim)) & (F.size(b) == F.lit(dim))
+    return F.when(same_length, explicit).otherwise(general)
+
+
+def vector_length(df: DataFrame, column: str = "features") -> int | None:
+    """Length of the first vector in ``df`` (one row read), or None when empty."""
+    row = df.select(F.size(column).alias("d")).first()
+    return None if row is None or row["d"] is None or row["d"] < 0 else int(row["d"])
 
 
 def squared_norm(a: Column) -> Column:

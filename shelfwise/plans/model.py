@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.vectors import dot, is_zero_vector
+from shelfwise.functions.vectors import dot, is_zero_vector, vector_length
 from shelfwise.operators.interactions import build_interactions
 from shelfwise.operators.metrics import rmse
 from shelfwise.operators.ranking import nest_ranked
@@ -81,8 +81,9 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
     u = user_factors.select(F.col("id").alias("num_id"), F.col("features").alias("_u"))
     v = item_factors.select(F.col("id").alias("num_product"), F.col("features").alias("_v"))
     joined = skew_aware_join(skew_aware_join(pairs, u, "num_id"), v, "num_product")
+    dim = vector_length(item_factors)
     return joined.select(
-        *pairs.columns, dot(F.col("_u"), F.col("_v")).cast("float").alias("prediction")
+        *pairs.columns, dot(F.col("_u"), F.col("_v"), dim).cast("float").alias("prediction")
     )
 
 

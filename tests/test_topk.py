@@ -103,3 +103,16 @@ def test_no_python_udf_in_scoring_joins(spark, tables_dir):
 
     plan = score_interactions_from_tables(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_explicit_dot_equals_general_form_and_handles_other_lengths(spark):
+    from pyspark.sql import functions as F
+
+    from shelfwise.functions.vectors import dot
+
+    df = spark.createDataFrame(
+        [([1.0, 2.0, 3.0], [4.0, 5.0, 6.0]), ([1.0, 2.0], [3.0, 4.0]), ([], [])],
+        "a array<float>, b array<float>",
+    )
+    got = [r[0] for r in df.select(dot(F.col("a"), F.col("b"), 3)).collect()]
+    assert got == [32.0, 11.0, 0.0]
