@@ -65,8 +65,8 @@ def approx_reviewers_per_product(reviews: DataFrame, lg_k: int = HLL_LG_K) -> Da
 def distinct_valid_ratings(reviews: DataFrame) -> DataFrame:
     """(parent_asin, rating) of valid reviews, re-sent copies counted once.
 
-    Copies are found by a digest of the whole row, so the long text columns
-    are hashed where they are read and never shuffled.
+    Copies are found by a 128-bit digest of the whole row, so the long text
+    columns are hashed where they are read and never shuffled.
     """
     valid = reviews.filter(F.col("parent_asin").isNotNull() & valid_rating())
     digested = valid.select("parent_asin", "rating", row_fingerprint(reviews).alias("_fp"))

@@ -132,3 +132,19 @@ def test_command_line_writes_a_report(spark, tables_dir, tmp_path):
     out = str(tmp_path / "cards")
     main(["report", "top_product_cards", "--tables", tables_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() == 10
+
+
+def test_row_digest_tells_null_positions_and_array_order_apart(spark):
+    from shelfwise.functions.hashing import row_fingerprint
+
+    df = spark.createDataFrame(
+        [
+            ("x", None, ["a", None]),
+            (None, "x", ["a", None]),
+            ("x", None, [None, "a"]),
+            ("x", None, ["a", None]),
+        ],
+        "a string, b string, c array<string>",
+    )
+    digests = [r[0] for r in df.select(row_fingerprint(df)).collect()]
+    assert len(set(digests)) == 3 and digests[0] == digests[3]
