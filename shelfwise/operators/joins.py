@@ -38,48 +38,45 @@ def lookup(table: DataFrame, keys: DataFrame, on: str | list[str], columns: list
     return hits.select(*columns) if columns else hits
 
 
-# A key is hot when it holds at least this share of the fact rows.
-DEFAULT_HOT_SHARE = 0.01
+# A key is hot when it has at least this many fact rows: more than one task
+# should have to join on its own.
+DEFAULT_HOT_ROWS = 5_000_000
 # At most this many hot keys are split off (their dictionary rows are broadcast).
 MAX_HOT_KEYS = 10_000
 
 
+def hot_keys(facts: DataFrame, on: str, hot_rows: int, max_hot_keys: int = MAX_HOT_KEYS) -> list:
+    """Non-null keys with at least ``hot_rows`` rows, from one key-only pass
+    that Spark pre-aggregates map-side."""
+    counts = facts.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.filter((F.col("_n") >= hot_rows) & F.col(on).isNotNull()).select(on).limit(max_hot_keys)
+    return [r[on] for r in found.collect()]
+
+
 def skew_aware_join(
     facts: DataFrame,
     dictionary: DataFrame,
     on: str,
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    hot_share: float = DEFAULT_HOT_SHARE,
+    hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Join a large fact table to a dictionary with unique keys, robust to hot keys.
 
     * A dictionary of at most ``max_broadcast_rows`` rows is broadcast.
-    * Otherwise the fact keys are counted (a map-side pre-aggregated pass);
-      keys holding at least ``hot_share`` of the rows are split off, their
-      dictionary rows (one per key, at most ``max_hot_keys``) are broadcast
-      to the hot fact rows, and only the remaining rows take the shuffle
-      join.  A key holding a third of all rows then never lands in one task.
+    * Otherwise keys with at least ``hot_rows`` fact rows are found in one
+      pre-aggregated pass; their dictionary rows (one per key, at most
+      ``max_hot_keys``) are broadcast to the hot fact rows, and only the
+      remaining rows take the shuffle join.  A key holding a third of all
+      rows then never lands in one task.
     """
     small = broadcast_if_small(dictionary, max_broadcast_rows)
     if small is not dictionary:
         return facts.join(small, on, how)
-    total = facts.count()
-    if total == 0:
-        return facts.join(dictionary, on, how)
-    threshold = max(1, int(total * hot_share))
-    hot = (
-        facts.groupBy(on)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter((F.col("_n") >= threshold) & F.col(on).isNotNull())
-        .select(on)
-        .limit(max_hot_keys)
-        .collect()
-    )
-    if not hot:
+    keys = hot_keys(facts, on, hot_rows, max_hot_keys)
+    if not keys:
         return facts.join(dictionary, on, how)
-    keys = [r[on] for r in hot]
     is_hot = F.col(on).isin(keys)
     hot_dict = F.broadcast(dictionary.filter(is_hot))
     hot_part = facts.filter(is_hot).join(hot_dict, on, how)

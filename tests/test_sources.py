@@ -104,10 +104,10 @@ def test_skew_aware_join_splits_hot_keys_without_changing_rows(spark):
     facts = spark.createDataFrame(rows, "key string, v int")
     dictionary = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i + 2) for i in range(40)], "key string, num long")
     plain = facts.join(dictionary, "key")
-    split = skew_aware_join(facts, dictionary, "key", max_broadcast_rows=5, hot_share=0.2)
+    split = skew_aware_join(facts, dictionary, "key", max_broadcast_rows=5, hot_rows=100)
     assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(split.collect()) == sorted(plain.collect())
-    left = skew_aware_join(facts, dictionary, "key", how="left", max_broadcast_rows=5, hot_share=0.2)
+    left = skew_aware_join(facts, dictionary, "key", how="left", max_broadcast_rows=5, hot_rows=100)
     assert sorted(left.collect(), key=str) == sorted(facts.join(dictionary, "key", "left").collect(), key=str)
 
 
