@@ -89,8 +89,36 @@ def _select(scores: np.ndarray, ids: np.ndarray, k: int, decimals: int) -> np.nd
     return out
 
 
+# Largest score matrix (queries x candidates) a task builds at once: 8M doubles, 64 MB.
+MAX_SCORE_CELLS = 8_000_000
+
+
 def _running_top_k(q_ids, q_mat, blocks, k, decimals, exclude_self):
-    """Score one batch of queries against every block, keeping the best k."""
+    """Score a batch of queries against every block, keeping the best k.
+
+    The batch is cut into slices so that no score matrix exceeds
+    ``MAX_SCORE_CELLS`` entries, whatever the block and batch sizes.
+    """
+    widest = max((len((b.value if hasattr(b, "value") else b)[0]) for b in blocks), default=1)
+    step = max(1, MAX_SCORE_CELLS // max(1, widest))
+    if len(q_ids) <= step:
+        return _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self)
+    parts = [
+        _running_top_k_slice(q_ids[i : i + step], q_mat[i : i + step], blocks, k, decimals, exclude_self)
+        for i in range(0, len(q_ids), step)
+    ]
+    width = max(p[0].shape[1] for p in parts)
+
+    def pad(a, fill):
+        return np.hstack([a, np.full((a.shape[0], width - a.shape[1]), fill, dtype=a.dtype)])
+
+    return (
+        np.vstack([pad(p[0], -1) for p in parts]),
+        np.vstack([pad(p[1], -np.inf) for p in parts]),
+    )
+
+
+def _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self):
     best_ids = best_scores = None
     for block in blocks:
         c_ids, c_mat = block.value if hasattr(block, "value") else block

@@ -116,3 +116,19 @@ def test_explicit_dot_equals_general_form_and_handles_other_lengths(spark):
     )
     got = [r[0] for r in df.select(dot(F.col("a"), F.col("b"), 3)).collect()]
     assert got == [32.0, 11.0, 0.0]
+
+
+def test_large_batches_are_scored_in_bounded_slices(monkeypatch):
+    import numpy as np
+
+    from shelfwise.operators import topk
+
+    rnd = np.random.default_rng(7)
+    c_ids = np.arange(0, 300, 3, dtype=np.int64)
+    c_mat = np.round(rnd.uniform(-1, 1, (len(c_ids), 4)), 2)
+    q_ids = np.arange(50, dtype=np.int64)
+    q_mat = np.round(rnd.uniform(-1, 1, (50, 4)), 2)
+    whole = topk._running_top_k(q_ids, q_mat, [(c_ids, c_mat)], 7, 6, False)
+    monkeypatch.setattr(topk, "MAX_SCORE_CELLS", 250)
+    sliced = topk._running_top_k(q_ids, q_mat, [(c_ids, c_mat)], 7, 6, False)
+    assert np.array_equal(whole[0], sliced[0]) and np.allclose(whole[1], sliced[1])
