@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import is_zero_vector
+from shelfwise.operators import topk
 from shelfwise.operators.topk import (
     DECIMALS,
     DEFAULT_MAX_BROADCAST_BYTES,
@@ -128,22 +129,25 @@ def approx_top_k_scores(
             # List-major: every list is scored once, against all queries probing it.
             for li in range(len(cents)):
                 lo, hi = starts[li], starts[li + 1]
-                rows = np.flatnonzero((probe == li).any(axis=1))
-                if lo == hi or len(rows) == 0:
+                probing = np.flatnonzero((probe == li).any(axis=1))
+                if lo == hi or len(probing) == 0:
                     continue
-                s = q_mat[rows] @ c_mat[lo:hi].T
-                if exclude_self:
-                    s[q_ids[rows][:, None] == c_ids[lo:hi][None, :]] = -np.inf
                 width = max(best_ids.shape[1], min(k, best_ids.shape[1] + hi - lo))
                 if width > best_ids.shape[1]:
                     pad = width - best_ids.shape[1]
                     best_ids = np.hstack([best_ids, np.full((len(q_ids), pad), -1, dtype=np.int64)])
                     best_scores = np.hstack([best_scores, np.full((len(q_ids), pad), -np.inf)])
-                all_ids = np.hstack([best_ids[rows], np.broadcast_to(c_ids[lo:hi], (len(rows), hi - lo))])
-                all_scores = np.hstack([best_scores[rows], s])
-                keep = _order_best(all_ids, all_scores, width, decimals)
-                best_ids[rows] = np.take_along_axis(all_ids, keep, axis=1)
-                best_scores[rows] = np.take_along_axis(all_scores, keep, axis=1)
+                step = max(1, topk.MAX_SCORE_CELLS // (hi - lo))
+                for start in range(0, len(probing), step):
+                    rows = probing[start : start + step]
+                    s = q_mat[rows] @ c_mat[lo:hi].T
+                    if exclude_self:
+                        s[q_ids[rows][:, None] == c_ids[lo:hi][None, :]] = -np.inf
+                    all_ids = np.hstack([best_ids[rows], np.broadcast_to(c_ids[lo:hi], (len(rows), hi - lo))])
+                    all_scores = np.hstack([best_scores[rows], s])
+                    keep = _order_best(all_ids, all_scores, width, decimals)
+                    best_ids[rows] = np.take_along_axis(all_ids, keep, axis=1)
+                    best_scores[rows] = np.take_along_axis(all_scores, keep, axis=1)
             yield _emit(q_ids, best_ids, best_scores)
 
     return q.mapInPandas(score, RESULT_SCHEMA)
