@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.hashing import row_fingerprint
 from shelfwise.operators.interactions import build_interactions
 from shelfwise.sources.schemas import REVIEWS
 from shelfwise.streaming.snapshots import SnapshotTable
-from shelfwise.streaming.sources import file_stream, run_to_end
+from shelfwise.streaming.sources import AVAILABLE_NOW, file_stream, run_to_end
 
 COPY_WATERMARK = "1 day"
 LATE_WATERMARK = "30 days"
@@ -38,7 +39,7 @@ def valid_ratings(stream: DataFrame) -> DataFrame:
     return stream.filter(F.col("parent_asin").isNotNull() & F.col("rating").between(1.0, 5.0))
 
 
-def reviews_to_interactions(
+def start_reviews_to_interactions(
     spark: SparkSession,
     source: str,
     users: DataFrame,
@@ -47,34 +48,49 @@ def reviews_to_interactions(
     checkpoint: str,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Append ``num_id, num_product, rating, reviewed_at, loaded_at`` for every
-    new, matching, rated review; process what is available and return the
-    interactions table.  The file sink's commit log and the checkpoint make
-    the output exactly-once across restarts."""
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start appending ``num_id, num_product, rating, reviewed_at, loaded_at``
+    for every new, matching, rated review.  The file sink's commit log and the
+    checkpoint make the output exactly-once across restarts.  ``trigger`` is
+    passed to ``DataStreamWriter.trigger`` (default: process what is available)."""
     stream = file_stream(spark, source, REVIEWS, file_pattern, max_files_per_trigger)
     fresh = without_resent_copies(stream)
     triples = build_interactions(fresh, users, products, extra_columns=("reviewed_at", "loaded_at"))
-    query = (
+    return (
         triples.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start(out_path)
     )
-    run_to_end(query)
+
+
+def reviews_to_interactions(spark: SparkSession, source: str, users: DataFrame, products: DataFrame,
+                            out_path: str, checkpoint: str, **options) -> DataFrame:
+    """Process the available reviews and return the interactions table."""
+    run_to_end(start_reviews_to_interactions(spark, source, users, products, out_path, checkpoint, **options))
     return spark.read.parquet(out_path)
 
 
-def product_rating_totals(
+TOTALS_SCHEMA = "parent_asin string, review_count bigint, rating_sum double, mean_rating double, last_loaded_at timestamp"
+WEEKLY_SCHEMA = (
+    "parent_asin string, week_start timestamp, week_end timestamp, review_count bigint, "
+    "rating_sum double, mean_rating double"
+)
+
+
+def start_product_rating_totals(
     spark: SparkSession,
     source: str,
     out_root: str,
     checkpoint: str,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Running review count, star sum, mean and latest arrival per product."""
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start maintaining review count, star sum, mean and latest arrival per
+    product in the snapshot table at ``out_root``."""
     stream = file_stream(spark, source, REVIEWS, file_pattern, max_files_per_trigger)
     counted = without_resent_copies(valid_ratings(stream))
     totals = counted.groupBy("parent_asin").agg(
@@ -96,18 +112,22 @@ def product_rating_totals(
             batch_id,
         )
 
-    query = (
+    return (
         totals.writeStream.outputMode("update")
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
-    run_to_end(query)
-    return read_snapshot(spark, table, "parent_asin string, review_count bigint, rating_sum double, mean_rating double, last_loaded_at timestamp")
 
 
-def weekly_product_ratings(
+def product_rating_totals(spark: SparkSession, source: str, out_root: str, checkpoint: str, **options) -> DataFrame:
+    """Process the available reviews and return the current totals."""
+    run_to_end(start_product_rating_totals(spark, source, out_root, checkpoint, **options))
+    return read_snapshot(spark, SnapshotTable(out_root, ["parent_asin"]), TOTALS_SCHEMA)
+
+
+def start_weekly_product_ratings(
     spark: SparkSession,
     source: str,
     out_root: str,
@@ -115,9 +135,10 @@ def weekly_product_ratings(
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     lateness: str = LATE_WATERMARK,
-) -> DataFrame:
-    """Stars per product and week of writing, dropping rows that arrive more
-    than ``lateness`` behind the newest review time seen so far."""
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start maintaining stars per product and week of writing, dropping rows
+    that arrive more than ``lateness`` behind the newest review time seen."""
     stream = file_stream(spark, source, REVIEWS, file_pattern, max_files_per_trigger)
     rated = valid_ratings(stream).withWatermark("reviewed_at", lateness)
     weekly = rated.groupBy("parent_asin", F.window("reviewed_at", WEEK, WEEK, WEEK_START_OFFSET).alias("week")).agg(
@@ -138,19 +159,19 @@ def weekly_product_ratings(
             batch_id,
         )
 
-    query = (
+    return (
         weekly.writeStream.outputMode("update")
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
-    run_to_end(query)
-    return read_snapshot(
-        spark,
-        table,
-        "parent_asin string, week_start timestamp, week_end timestamp, review_count bigint, rating_sum double, mean_rating double",
-    )
+
+
+def weekly_product_ratings(spark: SparkSession, source: str, out_root: str, checkpoint: str, **options) -> DataFrame:
+    """Process the available reviews and return the current weekly table."""
+    run_to_end(start_weekly_product_ratings(spark, source, out_root, checkpoint, **options))
+    return read_snapshot(spark, SnapshotTable(out_root, ["parent_asin", "week_start"]), WEEKLY_SCHEMA)
 
 
 def read_snapshot(spark: SparkSession, table: SnapshotTable, schema: str) -> DataFrame:

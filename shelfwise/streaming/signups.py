@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.text import non_empty
 from shelfwise.operators.ids import assign_consecutive_ids
 from shelfwise.sources.schemas import APP_REQUESTS
-from shelfwise.streaming.sources import file_stream, run_to_end
+from shelfwise.streaming.sources import AVAILABLE_NOW, file_stream, run_to_end
 
 REGISTRY_SCHEMA = "user_id string, num bigint, first_request_id bigint, batch_id bigint"
 
@@ -55,7 +56,7 @@ def register_batch(batch: DataFrame, batch_id: int, users: DataFrame, root: str)
     out.write.mode("overwrite").parquet(f"{root}/registered/batch_id={batch_id}")
 
 
-def signup_registration(
+def start_signup_registration(
     spark: SparkSession,
     source: str,
     users: DataFrame,
@@ -63,15 +64,21 @@ def signup_registration(
     checkpoint: str,
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Process the available signup requests; return every registered name."""
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start registering signup names from the request stream."""
     stream = file_stream(spark, source, APP_REQUESTS, file_pattern, max_files_per_trigger)
     signups = stream.filter(F.col("kind") == "signup")
-    query = (
+    return (
         signups.writeStream.foreachBatch(lambda df, bid: register_batch(df, bid, users, root))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
-    run_to_end(query)
+
+
+def signup_registration(spark: SparkSession, source: str, users: DataFrame, root: str, checkpoint: str,
+                        **options) -> DataFrame:
+    """Process the available signup requests; return every registered name."""
+    run_to_end(start_signup_registration(spark, source, users, root, checkpoint, **options))
     return registered_before(spark, root).select("user_id", "num", "first_request_id")

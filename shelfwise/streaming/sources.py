@@ -23,6 +23,11 @@ def file_stream(
     return reader.load(source)
 
 
+# Default trigger: process everything available, then stop (a scheduled,
+# incremental run).  Pass e.g. {"processingTime": "1 minute"} to run continuously.
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def run_to_end(query) -> None:
     """Block until an available-now query has processed everything, then
     surface any failure."""

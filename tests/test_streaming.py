@@ -91,3 +91,22 @@ def test_weekly_ratings_drop_rows_past_the_watermark(spark, tmp_path):
     land(spark, landing, "b", [review("U2", "P1", 1.0, 2)], REVIEWS)
     got = review_streams.weekly_product_ratings(spark, landing + "/*/", root, ckpt, lateness="2 days")
     assert got.agg(F.sum("review_count")).first()[0] == 2
+
+
+def test_continuous_totals_pick_up_new_files(spark, tmp_path):
+    from shelfwise.streaming.snapshots import SnapshotTable
+
+    landing = str(tmp_path / "landing")
+    land(spark, landing, "a", [review("U1", "P1", 5.0, 1)], REVIEWS)
+    root, ckpt = str(tmp_path / "totals"), str(tmp_path / "ckpt")
+    query = review_streams.start_product_rating_totals(
+        spark, landing + "/*/", root, ckpt, trigger={"processingTime": "1 second"}
+    )
+    try:
+        query.processAllAvailable()
+        land(spark, landing, "b", [review("U2", "P1", 3.0, 2)], REVIEWS)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = SnapshotTable(root, ["parent_asin"]).read(spark).collect()
+    assert [(r.parent_asin, r.review_count, r.mean_rating) for r in got] == [("P1", 2, 4.0)]
