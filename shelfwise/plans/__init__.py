@@ -9,15 +9,15 @@ under the session's checkpoint folder before returning it.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """DuckDB SQL stating what query ``name`` returns, over views named like
     the raw tables.  Used by the tests as an independent statement of each
     result; the jobs themselves never run it."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the queries that have reference SQL."""
+def result_sql_names() -> list[str]:
+    """Names of the queries whose result has a SQL statement."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()
