@@ -43,6 +43,8 @@ def lookup(table: DataFrame, keys: DataFrame, on: str | list[str], columns: list
 DEFAULT_HOT_ROWS = 5_000_000
 # At most this many hot keys are split off (their dictionary rows are broadcast).
 MAX_HOT_KEYS = 10_000
+# Salt values per key when joining derived facts to a large dictionary.
+DERIVED_SALT_BUCKETS = 16
 
 
 def hot_keys(facts: DataFrame, on: str, hot_rows: int, max_hot_keys: int = MAX_HOT_KEYS) -> list:
@@ -53,6 +55,18 @@ def hot_keys(facts: DataFrame, on: str, hot_rows: int, max_hot_keys: int = MAX_H
     return [r[on] for r in found.collect()]
 
 
+def salted_join(facts: DataFrame, dictionary: DataFrame, on: str, how: str, buckets: int) -> DataFrame:
+    """Equi-join with every key split over ``buckets`` salt values.
+
+    Each fact row takes a salt from a hash of the whole row and meets the one
+    dictionary copy carrying the same salt, so a hot key is spread over
+    ``buckets`` tasks; the dictionary is shuffled ``buckets`` times.
+    """
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(buckets)))
+    salted_dictionary = dictionary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_facts.join(salted_dictionary, [on, "_salt"], how).drop("_salt")
+
+
 def skew_aware_join(
     facts: DataFrame,
     dictionary: DataFrame,
@@ -61,6 +75,8 @@ def skew_aware_join(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    salt_buckets: int | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join a large fact table to a dictionary with unique keys, robust to hot keys.
 
@@ -70,11 +86,18 @@ def skew_aware_join(
       ``max_hot_keys``) are broadcast to the hot fact rows, and only the
       remaining rows take the shuffle join.  A key holding a third of all
       rows then never lands in one task.
+    * ``hot`` gives the hot keys directly, for example counted once on a raw
+      scan upstream of several joins.
+    * With ``salt_buckets``, a large dictionary is joined by ``salted_join``
+      instead.  Use it when the facts are expensive to compute (a top-k
+      result), where counting their keys first would compute them twice.
     """
     small = broadcast_if_small(dictionary, max_broadcast_rows)
     if small is not dictionary:
         return facts.join(small, on, how)
-    keys = hot_keys(facts, on, hot_rows, max_hot_keys)
+    if salt_buckets:
+        return salted_join(facts, dictionary, on, how, salt_buckets)
+    keys = hot if hot is not None else hot_keys(facts, on, hot_rows, max_hot_keys)
     if not keys:
         return facts.join(dictionary, on, how)
     is_hot = F.col(on).isin(keys)

@@ -17,7 +17,7 @@ from shelfwise.operators.topk import top_k_scores
 from shelfwise.sources.schemas import FACTORS, PRODUCTS, USERS
 from shelfwise.sources.tables import Tables, read_table, write_table
 from shelfwise.workspace import new_run_dir
-from shelfwise.operators.joins import skew_aware_join
+from shelfwise.operators.joins import DERIVED_SALT_BUCKETS, skew_aware_join
 
 TOP_K = 10
 
@@ -80,7 +80,10 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
     """Add ``prediction``, the unclipped dot product as float; cold ids drop out."""
     u = user_factors.select(F.col("id").alias("num_id"), F.col("features").alias("_u"))
     v = item_factors.select(F.col("id").alias("num_product"), F.col("features").alias("_v"))
-    joined = skew_aware_join(skew_aware_join(pairs, u, "num_id"), v, "num_product")
+    salt = DERIVED_SALT_BUCKETS
+    joined = skew_aware_join(
+        skew_aware_join(pairs, u, "num_id", salt_buckets=salt), v, "num_product", salt_buckets=salt
+    )
     dim = vector_length(item_factors)
     return joined.select(
         *pairs.columns, dot(F.col("_u"), F.col("_v"), dim).cast("float").alias("prediction")

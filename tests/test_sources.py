@@ -148,3 +148,31 @@ def test_row_digest_tells_null_positions_and_array_order_apart(spark):
     )
     digests = [r[0] for r in df.select(row_fingerprint(df)).collect()]
     assert len(set(digests)) == 3 and digests[0] == digests[3]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from shelfwise.operators.joins import skew_aware_join
+
+    facts = spark.createDataFrame([("hot", i) for i in range(100)] + [("a", 1), (None, 2), ("gone", 3)], "key string, v int")
+    dictionary = spark.createDataFrame([("hot", 10), ("a", 11)], "key string, num long")
+    for how in ("inner", "left"):
+        got = skew_aware_join(facts, dictionary, "key", how, max_broadcast_rows=1, salt_buckets=4)
+        want = facts.join(dictionary, "key", how)
+        assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_interactions_with_large_dictionaries_split_hot_keys(spark, monkeypatch):
+    from shelfwise.operators import interactions, joins
+
+    # Made-up reviews: one hot product and one hot reviewer.
+    rows = [("U0", "P0", 5.0)] * 50 + [(f"U{i % 7}", f"P{i % 5}", 3.0) for i in range(60)] + [("Ux", "P0", 1.0)]
+    reviews = spark.createDataFrame(rows, "user_id string, parent_asin string, rating double")
+    users = spark.createDataFrame([(f"U{i}", i) for i in range(7)], "user_id string, num long")
+    products = spark.createDataFrame([(f"P{i}", 100 + i) for i in range(5)], "parent_asin string, num long")
+    plain = sorted(interactions.build_interactions(reviews, users, products).collect())
+    monkeypatch.setattr(interactions, "DEFAULT_HOT_ROWS", 20)
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(interactions, "broadcast_if_small", lambda df: joins.broadcast_if_small(df, 2))
+    split = interactions.build_interactions(reviews, users, products)
+    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(split.collect()) == plain
