@@ -28,7 +28,7 @@ from shelfwise.operators.ann import approx_top_k_scores
 from shelfwise.operators.dedup import catalog_records, distinct_rows
 from shelfwise.operators.ids import assign_consecutive_ids, extend_dictionary, max_id
 from shelfwise.operators.interactions import build_interactions, split_ratings, with_split_side
-from shelfwise.operators.joins import lookup, skew_aware_join
+from shelfwise.operators.joins import join_dictionaries, lookup, salted_join, skew_aware_join
 from shelfwise.operators.metrics import rmse
 from shelfwise.operators.ranking import nest_ranked, top_k, top_k_per_group
 from shelfwise.operators.topk import top_k_scores
@@ -86,6 +86,7 @@ __all__ = [
     "fit_als",
     "fit_baseline_als",
     "group_recommendations",
+    "join_dictionaries",
     "known_users",
     "load_baseline_als",
     "load_model",
@@ -108,6 +109,7 @@ __all__ = [
     "resolve_product_requests",
     "rmse",
     "save_baseline_als",
+    "salted_join",
     "save_model",
     "score_pairs",
     "similar_items",

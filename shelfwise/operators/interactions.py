@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import hash_split_is_train
-from shelfwise.operators.joins import DEFAULT_HOT_ROWS, broadcast_if_small, hot_keys, skew_aware_join
+from shelfwise.operators.joins import DEFAULT_HOT_ROWS, join_dictionaries
 
 
 def build_interactions(
@@ -36,20 +36,8 @@ def build_interactions(
     if r.isStreaming:
         joined = r.join(u, "user_id").join(p, "_item")
     else:
-        # Hot keys of both joins are counted on the scan itself, so the
-        # second join never recomputes the first to find them.
-        u_small, p_small = broadcast_if_small(u), broadcast_if_small(p)
-        hot_u = None if u_small is not u else hot_keys(r, "user_id", DEFAULT_HOT_ROWS)
-        hot_p = None if p_small is not p else hot_keys(r, "_item", DEFAULT_HOT_ROWS)
-        by_user = (
-            r.join(u_small, "user_id")
-            if hot_u is None
-            else skew_aware_join(r, u, "user_id", max_broadcast_rows=0, hot=hot_u)
-        )
-        joined = (
-            by_user.join(p_small, "_item")
-            if hot_p is None
-            else skew_aware_join(by_user, p, "_item", max_broadcast_rows=0, hot=hot_p)
+        joined = join_dictionaries(
+            r, [(u, "user_id", "inner"), (p, "_item", "inner")], hot_rows=DEFAULT_HOT_ROWS
         )
     return joined.select("num_id", "num_product", "rating", *extra_columns)
 

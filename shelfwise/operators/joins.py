@@ -105,3 +105,30 @@ def skew_aware_join(
     hot_part = facts.filter(is_hot).join(hot_dict, on, how)
     cold_part = facts.filter(~is_hot | F.col(on).isNull()).join(dictionary.filter(~is_hot), on, how)
     return hot_part.unionByName(cold_part)
+
+
+def join_dictionaries(
+    facts: DataFrame,
+    lookups: list[tuple[DataFrame, str, str]],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """Chain ``facts`` through several dictionary joins ``(dictionary, key, how)``.
+
+    Small dictionaries are broadcast.  For large ones the hot keys are
+    counted on ``facts`` itself, before any join, so a later join never
+    recomputes the earlier ones to find its hot keys; joins only remove or
+    widen rows, so keys that are not hot in the scan are not hot after it.
+    """
+    plan = []
+    for dictionary, key, how in lookups:
+        small = broadcast_if_small(dictionary, max_broadcast_rows)
+        hot = None if small is not dictionary else hot_keys(facts, key, hot_rows)
+        plan.append((small, dictionary, key, how, hot))
+    out = facts
+    for small, dictionary, key, how, hot in plan:
+        if hot is None:
+            out = out.join(small, key, how)
+        else:
+            out = skew_aware_join(out, dictionary, key, how, max_broadcast_rows=0, hot=hot)
+    return out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import non_empty
 from shelfwise.functions.vectors import is_zero_vector
 from shelfwise.sources.tables import Tables
-from shelfwise.operators.joins import skew_aware_join
+from shelfwise.operators.joins import join_dictionaries, skew_aware_join
 
 
 def _flag(df: DataFrame, key: str, alias: str, flag: str) -> DataFrame:
@@ -32,9 +32,14 @@ def dangling_references(
 ) -> DataFrame:
     """Eleven checks, one row each: ``check_name`` and the count ``n``."""
     r = reviews.select("user_id", "parent_asin", "asin")
-    r = skew_aware_join(r, _flag(users, "user_id", "user_id", "_u"), "user_id", "left")
-    r = skew_aware_join(r, _flag(products, "parent_asin", "parent_asin", "_p"), "parent_asin", "left")
-    r = skew_aware_join(r, _flag(products, "parent_asin", "asin", "_v"), "asin", "left")
+    r = join_dictionaries(
+        r,
+        [
+            (_flag(users, "user_id", "user_id", "_u"), "user_id", "left"),
+            (_flag(products, "parent_asin", "parent_asin", "_p"), "parent_asin", "left"),
+            (_flag(products, "parent_asin", "asin", "_v"), "asin", "left"),
+        ],
+    )
     review_checks = r.agg(
         F.count_if(~non_empty(F.col("user_id"))).alias("reviews_null_user"),
         F.count_if(non_empty(F.col("user_id")) & F.col("_u").isNull()).alias("reviews_unknown_user"),
