@@ -33,10 +33,10 @@ from shelfwise.operators.topk import (
     DECIMALS,
     DEFAULT_MAX_BROADCAST_BYTES,
     RESULT_SCHEMA,
-    _emit,
-    _normalise,
-    _order_best,
-    _stack,
+    normalise_rows,
+    order_best,
+    result_frame,
+    stack_vectors,
     top_k_scores,
 )
 
@@ -87,8 +87,8 @@ def approx_top_k_scores(
 
     def unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            m = _stack(pdf["features"])
-            yield pd.DataFrame({"id": pdf["id"], "v": list(_normalise(m) if cosine else m)})
+            m = stack_vectors(pdf["features"])
+            yield pd.DataFrame({"id": pdf["id"], "v": list(normalise_rows(m) if cosine else m)})
 
     prepared = c.mapInPandas(unit, "id long, v array<double>") if cosine else c.select(
         "id", F.col("features").cast("array<double>").alias("v")
@@ -99,8 +99,8 @@ def approx_top_k_scores(
 
     pdf = assigned.orderBy("list", "id").toPandas()
     ids = pdf["id"].to_numpy(dtype=np.int64)
-    raw = _stack(pdf["features"])
-    mat = _normalise(raw) if cosine else raw
+    raw = stack_vectors(pdf["features"])
+    mat = normalise_rows(raw) if cosine else raw
     n_found = int(pdf["list"].max()) + 1
     bounds = np.searchsorted(pdf["list"].to_numpy(), np.arange(n_found + 1))
     centres = np.zeros((n_found, mat.shape[1]))
@@ -119,8 +119,8 @@ def approx_top_k_scores(
             if len(batch) == 0:
                 continue
             q_ids = batch["id"].to_numpy(dtype=np.int64)
-            q_raw = _stack(batch["features"])
-            q_mat = _normalise(q_raw) if cosine else q_raw
+            q_raw = stack_vectors(batch["features"])
+            q_mat = normalise_rows(q_raw) if cosine else q_raw
             q_norm = np.linalg.norm(q_mat, axis=1)
             upper = q_mat @ cents.T + q_norm[:, None] * rad[None, :]
             probe = np.argsort(-upper, axis=1, kind="stable")[:, :n_probe_lists]
@@ -145,9 +145,9 @@ def approx_top_k_scores(
                         s[q_ids[rows][:, None] == c_ids[lo:hi][None, :]] = -np.inf
                     all_ids = np.hstack([best_ids[rows], np.broadcast_to(c_ids[lo:hi], (len(rows), hi - lo))])
                     all_scores = np.hstack([best_scores[rows], s])
-                    keep = _order_best(all_ids, all_scores, width, decimals)
+                    keep = order_best(all_ids, all_scores, width, decimals)
                     best_ids[rows] = np.take_along_axis(all_ids, keep, axis=1)
                     best_scores[rows] = np.take_along_axis(all_scores, keep, axis=1)
-            yield _emit(q_ids, best_ids, best_scores)
+            yield result_frame(q_ids, best_ids, best_scores)
 
     return q.mapInPandas(score, RESULT_SCHEMA)

@@ -40,20 +40,20 @@ DECIMALS = 6
 RESULT_SCHEMA = "query_id long, rank int, candidate_id long, score double"
 
 
-def _stack(features: pd.Series) -> np.ndarray:
+def stack_vectors(features: pd.Series) -> np.ndarray:
     if len(features) == 0:
         return np.zeros((0, 0))
     return np.stack([np.asarray(v, dtype=np.float64) for v in features])
 
 
-def _normalise(m: np.ndarray) -> np.ndarray:
+def normalise_rows(m: np.ndarray) -> np.ndarray:
     if m.size == 0:
         return m
     norms = np.linalg.norm(m, axis=1, keepdims=True)
     return m / norms
 
 
-def _order_best(ids: np.ndarray, scores: np.ndarray, k: int, decimals: int):
+def order_best(ids: np.ndarray, scores: np.ndarray, k: int, decimals: int):
     """Row-wise positions of the k best entries, best first.
 
     Entries are first put in ascending id order; a stable sort on the
@@ -77,7 +77,7 @@ def _select(scores: np.ndarray, ids: np.ndarray, k: int, decimals: int) -> np.nd
     if kk == 0 or rows == 0:
         return np.zeros((rows, kk), dtype=np.int64)
     if cols <= 4 * kk:
-        return _order_best(np.tile(ids, (rows, 1)), scores, kk, decimals)
+        return order_best(np.tile(ids, (rows, 1)), scores, kk, decimals)
     rounded = np.round(scores, decimals)
     part = np.sort(np.argpartition(-rounded, kk - 1, axis=1)[:, :kk], axis=1)
     vals = np.take_along_axis(rounded, part, axis=1)
@@ -135,7 +135,7 @@ def _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self):
             continue
         all_ids = np.concatenate([best_ids, new_ids], axis=1)
         all_scores = np.concatenate([best_scores, new_scores], axis=1)
-        keep = _order_best(all_ids, all_scores, k, decimals)
+        keep = order_best(all_ids, all_scores, k, decimals)
         best_ids = np.take_along_axis(all_ids, keep, axis=1)
         best_scores = np.take_along_axis(all_scores, keep, axis=1)
     if best_ids is None:
@@ -143,7 +143,7 @@ def _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self):
     return best_ids, best_scores
 
 
-def _emit(q_ids, best_ids, best_scores) -> pd.DataFrame:
+def result_frame(q_ids, best_ids, best_scores) -> pd.DataFrame:
     n, kk = best_ids.shape
     valid = np.isfinite(best_scores)
     rank = np.tile(np.arange(1, kk + 1, dtype=np.int32), (n, 1))
@@ -168,8 +168,8 @@ def _prepare(df: DataFrame, id_col: str, features_col: str, cosine: bool) -> Dat
 def _collect_block(block: DataFrame, cosine: bool):
     pdf = block.orderBy("id").toPandas()
     ids = pdf["id"].to_numpy(dtype=np.int64)
-    mat = _stack(pdf["features"])
-    return ids, (_normalise(mat) if cosine else mat)
+    mat = stack_vectors(pdf["features"])
+    return ids, (normalise_rows(mat) if cosine else mat)
 
 
 def top_k_scores(
@@ -223,11 +223,11 @@ def _broadcast_top_k(q, c, n, k, cosine, exclude_self, block_rows, decimals):
             if len(pdf) == 0:
                 continue
             q_ids = pdf["id"].to_numpy(dtype=np.int64)
-            q_mat = _stack(pdf["features"])
+            q_mat = stack_vectors(pdf["features"])
             if cosine:
-                q_mat = _normalise(q_mat)
+                q_mat = normalise_rows(q_mat)
             best_ids, best_scores = _running_top_k(q_ids, q_mat, blocks, k, decimals, exclude_self)
-            yield _emit(q_ids, best_ids, best_scores)
+            yield result_frame(q_ids, best_ids, best_scores)
 
     return q.mapInPandas(score, RESULT_SCHEMA)
 
@@ -244,16 +244,16 @@ def _replicated_top_k(q, c, n, k, cosine, exclude_self, block_rows, query_chunks
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
-            return _emit(np.zeros(0, dtype=np.int64), np.zeros((0, 0), dtype=np.int64), np.zeros((0, 0)))
+            return result_frame(np.zeros(0, dtype=np.int64), np.zeros((0, 0), dtype=np.int64), np.zeros((0, 0)))
         right = right.sort_values("id")
         c_ids = right["id"].to_numpy(dtype=np.int64)
-        c_mat = _stack(right["features"])
+        c_mat = stack_vectors(right["features"])
         q_ids = left["id"].to_numpy(dtype=np.int64)
-        q_mat = _stack(left["features"])
+        q_mat = stack_vectors(left["features"])
         if cosine:
-            c_mat, q_mat = _normalise(c_mat), _normalise(q_mat)
+            c_mat, q_mat = normalise_rows(c_mat), normalise_rows(q_mat)
         best_ids, best_scores = _running_top_k(q_ids, q_mat, [(c_ids, c_mat)], k, decimals, exclude_self)
-        return _emit(q_ids, best_ids, best_scores)
+        return result_frame(q_ids, best_ids, best_scores)
 
     local = (
         q_rep.groupBy("_q", "_b")
