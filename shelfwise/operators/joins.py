@@ -13,14 +13,24 @@ from pyspark.sql import functions as F
 
 # Rows a lookup side may hold to be shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Bytes a lookup side may hold when its row width is known.
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    row_bytes: int | None = None,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows (and, given the
+    width ``row_bytes``, at most ``max_bytes``), else ``df``.
 
-    The count is one extra (usually metadata-only) job; it is what makes the
-    broadcast safe when the table grows.
+    The count stops at the bound; it is what makes the broadcast safe when
+    the table grows.
     """
+    if row_bytes:
+        max_rows = min(max_rows, max_bytes // max(1, row_bytes))
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -77,6 +87,7 @@ def skew_aware_join(
     max_hot_keys: int = MAX_HOT_KEYS,
     salt_buckets: int | None = None,
     hot: list | None = None,
+    row_bytes: int | None = None,
 ) -> DataFrame:
     """Join a large fact table to a dictionary with unique keys, robust to hot keys.
 
@@ -86,13 +97,15 @@ def skew_aware_join(
       ``max_hot_keys``) are broadcast to the hot fact rows, and only the
       remaining rows take the shuffle join.  A key holding a third of all
       rows then never lands in one task.
+    * ``row_bytes`` (the dictionary's row width, when known) adds a byte
+      bound to the broadcast check.
     * ``hot`` gives the hot keys directly, for example counted once on a raw
       scan upstream of several joins.
     * With ``salt_buckets``, a large dictionary is joined by ``salted_join``
       instead.  Use it when the facts are expensive to compute (a top-k
       result), where counting their keys first would compute them twice.
     """
-    small = broadcast_if_small(dictionary, max_broadcast_rows)
+    small = broadcast_if_small(dictionary, max_broadcast_rows, row_bytes)
     if small is not dictionary:
         return facts.join(small, on, how)
     if salt_buckets:

@@ -81,10 +81,15 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
     u = user_factors.select(F.col("id").alias("num_id"), F.col("features").alias("_u"))
     v = item_factors.select(F.col("id").alias("num_product"), F.col("features").alias("_v"))
     salt = DERIVED_SALT_BUCKETS
+    dim = vector_length(item_factors)
+    width = 16 + 4 * (dim or 0)
     joined = skew_aware_join(
-        skew_aware_join(pairs, u, "num_id", salt_buckets=salt), v, "num_product", salt_buckets=salt
+        skew_aware_join(pairs, u, "num_id", salt_buckets=salt, row_bytes=width),
+        v,
+        "num_product",
+        salt_buckets=salt,
+        row_bytes=width,
     )
-    dim = vector_length(item_factors)
     return joined.select(
         *pairs.columns, dot(F.col("_u"), F.col("_v"), dim).cast("float").alias("prediction")
     )
