@@ -57,9 +57,14 @@ def user_recommendation_lists(
     )
 
 
-def similar_neighbours(item_factors: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Long form: ``product1, position, product2, similarity`` by cosine, self excluded."""
-    return top_k_scores(item_factors, item_factors, k=k, cosine=True, exclude_self=True).select(
+def similar_neighbours(item_factors: DataFrame, k: int = TOP_K, sources: DataFrame | None = None) -> DataFrame:
+    """Long form: ``product1, position, product2, similarity`` by cosine, self excluded.
+
+    ``sources`` (a table with an ``id`` column) limits which items get a list;
+    every item remains a candidate neighbour.
+    """
+    queries = item_factors if sources is None else item_factors.join(sources.select("id"), "id", "left_semi")
+    return top_k_scores(queries, item_factors, k=k, cosine=True, exclude_self=True).select(
         F.col("query_id").alias("product1"),
         F.col("rank").alias("position"),
         F.col("candidate_id").alias("product2"),
