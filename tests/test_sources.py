@@ -173,7 +173,7 @@ def test_interactions_with_large_dictionaries_split_hot_keys(spark, monkeypatch)
     monkeypatch.setattr(interactions, "DEFAULT_HOT_ROWS", 20)
     monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 2)
     real = joins.broadcast_if_small
-    monkeypatch.setattr(joins, "broadcast_if_small", lambda df, max_rows=2: real(df, 2))
+    monkeypatch.setattr(joins, "broadcast_if_small", lambda df, *args, **kwargs: real(df, 2))
     split = interactions.build_interactions(reviews, users, products)
     assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(split.collect()) == plain
