@@ -31,9 +31,8 @@ def login_checks(requests: DataFrame, users: DataFrame) -> DataFrame:
 def signup_checks(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Whether each chosen signup name is already a ``user_id`` (exact text)."""
     signups = requests_of(requests, "signup").select("request_id", "value")
-    taken = users.select(F.col("user_id").alias("value"), F.lit(True).alias("_taken")).dropDuplicates(
-        ["value"]
-    )
+    # user_id is the dictionary's unique key, so the lookup cannot multiply rows.
+    taken = users.select(F.col("user_id").alias("value"), F.lit(True).alias("_taken"))
     return skew_aware_join(signups, taken, "value", "left").select(
         "request_id",
         "value",

@@ -12,7 +12,8 @@ from shelfwise.operators.joins import join_dictionaries, skew_aware_join
 
 
 def _flag(df: DataFrame, key: str, alias: str, flag: str) -> DataFrame:
-    return df.select(F.col(key).alias(alias), F.lit(True).alias(flag)).dropDuplicates([alias])
+    """Dictionary keys with a marker column; the dictionary's keys are unique."""
+    return df.select(F.col(key).alias(alias), F.lit(True).alias(flag))
 
 
 def _missing_count(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
