@@ -51,11 +51,18 @@ from shelfwise.sources.tables import read_table, write_table
 
 recommend_for_users = user_top_k
 similar_items = similar_neighbours
+top_products = top_rated_products
+resolve_products = resolve_product_requests
 group_recommendations = nested_by_product
 evaluate = holdout_rmse
 refit = fit_baseline_als
 
 
+def item_factors(model) -> DataFrame:
+    """A fitted model's item vectors as ``(id bigint, features array<float>)``."""
+    return model_factors(model)[1]
+
+
 def attach_users(recs: DataFrame, users: DataFrame) -> DataFrame:
     """Add the user's text key to recommendation rows keyed by ``num_id``."""
     return skew_aware_join(recs, users.select(F.col("num").alias("num_id"), "user_id"), "num_id")
@@ -84,6 +91,7 @@ __all__ = [
     "evaluate",
     "extend_dictionary",
     "fit_als",
+    "item_factors",
     "fit_baseline_als",
     "group_recommendations",
     "join_dictionaries",
@@ -107,6 +115,7 @@ __all__ = [
     "refit",
     "refresh",
     "resolve_product_requests",
+    "resolve_products",
     "rmse",
     "save_baseline_als",
     "salted_join",
@@ -122,6 +131,7 @@ __all__ = [
     "top_k_per_group",
     "top_k_scores",
     "top_product_cards",
+    "top_products",
     "top_rated_products",
     "tune_als",
     "user_feed",
