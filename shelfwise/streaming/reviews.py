@@ -137,10 +137,17 @@ def start_weekly_product_ratings(
     lateness: str = LATE_WATERMARK,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start maintaining stars per product and week of writing, dropping rows
-    that arrive more than ``lateness`` behind the newest review time seen."""
+    """Start maintaining stars per product and week of writing.
+
+    A review is late when it arrived (``loaded_at``) more than ``lateness``
+    after it was written (``reviewed_at``); late reviews are dropped by an
+    explicit filter, so the result does not depend on how the stream is cut
+    into batches.  A watermark on ``reviewed_at`` with the same delay lets
+    Spark finalise and forget weeks that no on-time review can still reach.
+    """
     stream = file_stream(spark, source, REVIEWS, file_pattern, max_files_per_trigger)
-    rated = valid_ratings(stream).withWatermark("reviewed_at", lateness)
+    on_time = F.col("loaded_at") <= F.col("reviewed_at") + F.expr(f"INTERVAL {lateness}")
+    rated = valid_ratings(stream).filter(on_time).withWatermark("reviewed_at", lateness)
     weekly = rated.groupBy("parent_asin", F.window("reviewed_at", WEEK, WEEK, WEEK_START_OFFSET).alias("week")).agg(
         F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("rating_sum")
     )

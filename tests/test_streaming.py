@@ -87,10 +87,13 @@ def test_weekly_ratings_drop_rows_past_the_watermark(spark, tmp_path):
     land(spark, landing, "a", [review("U1", "P1", 5.0, 1), review("U1", "P1", 4.0, 30)], REVIEWS)
     root, ckpt = str(tmp_path / "weekly"), str(tmp_path / "ckpt")
     review_streams.weekly_product_ratings(spark, landing + "/*/", root, ckpt, lateness="2 days")
-    # Written on 2 January but arriving after the watermark moved to late January.
-    land(spark, landing, "b", [review("U2", "P1", 1.0, 2)], REVIEWS)
+    # Written on 2 January but loaded a month later, after the stream moved on.
+    late = review("U2", "P1", 1.0, 2).asDict()
+    late["loaded_at"] = dt.datetime(2021, 2, 2)
+    on_time = review("U3", "P1", 2.0, 30)
+    land(spark, landing, "b", [Row(**late), on_time], REVIEWS)
     got = review_streams.weekly_product_ratings(spark, landing + "/*/", root, ckpt, lateness="2 days")
-    assert got.agg(F.sum("review_count")).first()[0] == 2
+    assert got.agg(F.sum("review_count")).first()[0] == 3
 
 
 def test_continuous_totals_pick_up_new_files(spark, tmp_path):
