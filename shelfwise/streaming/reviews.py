@@ -4,7 +4,9 @@ Re-sent copies are equal in every column, including ``loaded_at``, so they
 are removed with a streaming ``dropDuplicates`` on (row digest, loaded_at)
 under a watermark on ``loaded_at``: state for a digest is kept until the
 watermark passes its arrival time, after which no copy of it can still be
-on its way in an arrival-ordered log.
+on its way in an arrival-ordered log.  The log is expected in ``loaded_at``
+order; rows landing more than ``COPY_WATERMARK`` out of order would fall
+behind the watermark and be dropped, so the delay is set generously.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ from shelfwise.sources.schemas import REVIEWS
 from shelfwise.streaming.snapshots import SnapshotTable
 from shelfwise.streaming.sources import AVAILABLE_NOW, file_stream, run_to_end
 
-COPY_WATERMARK = "1 day"
+# Arrival disorder tolerated before a row counts as behind the copy-removal
+# watermark; copies share loaded_at exactly, so this only sizes the state.
+COPY_WATERMARK = "7 days"
 LATE_WATERMARK = "30 days"
 WEEK = "7 days"
 # Epoch day 0 was a Thursday; shifting by 4 days starts weeks on Monday.
