@@ -100,3 +100,21 @@ def test_approx_reviewers_within_error_bound(spark, tables_dir, scale):
     errs = [abs(x.reviewers - x.exact) / x.exact if x.exact else float(x.reviewers) for x in rows]
     assert max(errs) <= 0.10
     assert sum(errs) / len(errs) <= 0.03
+
+
+def test_dictionary_check_writes_report_then_fails(spark, tables_dir, tmp_path):
+    import shutil
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("products",):
+        shutil.copyfile(f"{tables_dir('sf0.001')}/{name}.parquet", folder / f"{name}.parquet")
+    # A made-up users dictionary with a repeated key and an id past the int range.
+    bad = spark.createDataFrame([("a", 0), ("a", 1), ("b", 2**31)], USERS)
+    bad.write.parquet(str(folder / "users.parquet"))
+    report_path = str(tmp_path / "report")
+    with pytest.raises(dictionaries.InvalidDictionaryError, match="users"):
+        dictionaries.check_id_dictionaries_job(spark, str(folder), report_path)
+    report = {r.dictionary: r for r in spark.read.parquet(report_path).collect()}
+    assert report["users"].valid is False and report["products"].valid is True
+    assert report["users"].distinct_keys == 2 and report["users"].max_num == 2**31
