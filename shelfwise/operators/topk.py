@@ -12,9 +12,10 @@ design goal is to keep the pairs out of Spark rows:
   product and keeps a running top k, so only k rows per query ever leave the
   task and there is no shuffle at all.
 * Replicated form, beyond the broadcast bound.  Queries are cut into chunks
-  and candidates into blocks; each (chunk, block) pair meets in one
-  ``cogroup`` task of bounded size, emits its local top k, and a per-query
-  window keeps the final k.
+  and candidates into blocks of at most ``block_rows`` rows; each (chunk,
+  block) pair meets in one ``cogroup`` task of bounded size, emits its local
+  top k, and a per-query window keeps the final k.  Queries are copied once
+  per block and candidates once per chunk.
 
 Ordering is the score rounded to ``decimals`` places, descending, then the
 candidate id ascending, so equal scores rank the same on every engine.
@@ -34,7 +35,6 @@ from shelfwise.functions.vectors import is_zero_vector
 
 DEFAULT_BLOCK_ROWS = 20_000
 DEFAULT_MAX_BROADCAST_BYTES = 1 << 30
-DEFAULT_QUERY_CHUNKS = 64
 DECIMALS = 6
 
 RESULT_SCHEMA = "query_id long, rank int, candidate_id long, score double"
@@ -182,7 +182,7 @@ def top_k_scores(
     features_col: str = "features",
     block_rows: int = DEFAULT_BLOCK_ROWS,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    query_chunks: int = DEFAULT_QUERY_CHUNKS,
+    query_chunks: int | None = None,
     decimals: int = DECIMALS,
 ) -> DataFrame:
     """For every query vector, its ``k`` best candidates.
@@ -234,7 +234,9 @@ def _broadcast_top_k(q, c, n, k, cosine, exclude_self, block_rows, decimals):
 
 def _replicated_top_k(q, c, n, k, cosine, exclude_self, block_rows, query_chunks, decimals):
     n_blocks = max(1, math.ceil(n / block_rows))
-    query_chunks = max(query_chunks, math.ceil(q.count() / block_rows))
+    # Each candidate row is copied once per query chunk, so use as few chunks
+    # as keep every chunk within ``block_rows`` queries.
+    query_chunks = query_chunks or max(1, math.ceil(q.count() / block_rows))
     chunk = F.pmod(F.xxhash64("id"), F.lit(query_chunks)).cast("int")
     block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
     q_rep = q.withColumn("_q", chunk).withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))

@@ -68,8 +68,9 @@ def same(got, want):
         {},
         {"block_rows": 7},
         {"max_broadcast_bytes": 0, "block_rows": 9, "query_chunks": 3},
+        {"max_broadcast_bytes": 0, "block_rows": 9},
     ],
-    ids=["one_block", "many_blocks", "replicated"],
+    ids=["one_block", "many_blocks", "replicated", "replicated_derived_chunks"],
 )
 @pytest.mark.parametrize("cosine", [False, True])
 def test_forms_agree_with_brute_force(spark, form, cosine):
