@@ -65,6 +65,17 @@ def hot_keys(facts: DataFrame, on: str, hot_rows: int, max_hot_keys: int = MAX_H
     return [r[on] for r in found.collect()]
 
 
+def join_derived_dictionary(
+    facts: DataFrame, dictionary: DataFrame, source: DataFrame, on: str, how: str = "inner"
+) -> DataFrame:
+    """Join facts to a dictionary derived from ``source`` (for example the
+    deduplicated catalog), deciding the broadcast on ``source``'s row count,
+    which bounds the dictionary's, so the derivation is not run twice."""
+    if broadcast_if_small(source) is not source:
+        return facts.join(F.broadcast(dictionary), on, how)
+    return salted_join(facts, dictionary, on, how, DERIVED_SALT_BUCKETS)
+
+
 def salted_join(facts: DataFrame, dictionary: DataFrame, on: str, how: str, buckets: int) -> DataFrame:
     """Equi-join with every key split over ``buckets`` salt values.
 

@@ -177,3 +177,18 @@ def test_interactions_with_large_dictionaries_split_hot_keys(spark, monkeypatch)
     split = interactions.build_interactions(reviews, users, products)
     assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(split.collect()) == plain
+
+
+def test_derived_dictionary_join_matches_plain_join(spark, monkeypatch):
+    from shelfwise.operators import joins
+
+    facts = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, v int")
+    source = spark.createDataFrame([("a", 10), ("a", 10), ("b", 11)], "key string, num long")
+    dictionary = source.dropDuplicates(["key"])
+    for how in ("inner", "left"):
+        want = sorted(facts.join(dictionary, "key", how).collect(), key=str)
+        assert sorted(joins.join_derived_dictionary(facts, dictionary, source, "key", how).collect(), key=str) == want
+        real = joins.broadcast_if_small
+        monkeypatch.setattr(joins, "broadcast_if_small", lambda df, *a, **k: real(df, 1))
+        assert sorted(joins.join_derived_dictionary(facts, dictionary, source, "key", how).collect(), key=str) == want
+        monkeypatch.undo()
