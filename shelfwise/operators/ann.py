@@ -97,12 +97,14 @@ def approx_top_k_scores(
     model = KMeans(k=min(lists, n), maxIter=KMEANS_ITER, seed=seed, featuresCol="v", predictionCol="list").fit(vecs)
     assigned = model.transform(vecs).select("id", "list").join(c, "id")
 
-    pdf = assigned.orderBy("list", "id").toPandas()
-    ids = pdf["id"].to_numpy(dtype=np.int64)
-    raw = stack_vectors(pdf["features"])
+    pdf = assigned.toPandas()
+    order = np.lexsort((pdf["id"].to_numpy(), pdf["list"].to_numpy()))
+    ids = pdf["id"].to_numpy(dtype=np.int64)[order]
+    raw = stack_vectors(pdf["features"])[order]
+    lists_sorted = pdf["list"].to_numpy()[order]
     mat = normalise_rows(raw) if cosine else raw
-    n_found = int(pdf["list"].max()) + 1
-    bounds = np.searchsorted(pdf["list"].to_numpy(), np.arange(n_found + 1))
+    n_found = int(lists_sorted.max()) + 1
+    bounds = np.searchsorted(lists_sorted, np.arange(n_found + 1))
     centres = np.zeros((n_found, mat.shape[1]))
     radii = np.zeros(n_found)
     for li in range(n_found):
