@@ -166,9 +166,11 @@ def _prepare(df: DataFrame, id_col: str, features_col: str, cosine: bool) -> Dat
 
 
 def _collect_block(block: DataFrame, cosine: bool):
-    pdf = block.orderBy("id").toPandas()
-    ids = pdf["id"].to_numpy(dtype=np.int64)
-    mat = stack_vectors(pdf["features"])
+    """A candidate block as (ids ascending, matrix), ordered after collection."""
+    pdf = block.toPandas()
+    order = np.argsort(pdf["id"].to_numpy(dtype=np.int64), kind="stable")
+    ids = pdf["id"].to_numpy(dtype=np.int64)[order]
+    mat = stack_vectors(pdf["features"])[order] if len(pdf) else stack_vectors(pdf["features"])
     return ids, (normalise_rows(mat) if cosine else mat)
 
 
