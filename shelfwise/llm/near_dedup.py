@@ -14,12 +14,13 @@ of the coordinates, so a pair above the wanted similarity agrees in at least
    coordinates are confirmed on their full shingle sets.  Confirmed links join
    classes into components, and lists whose members are all in one component
    are skipped from then on.
-4. For the classes in the remaining lists, the shingles that another of them
-   has are counted.  A pair can't share more than the smaller of its two counts,
-   which rules out most pairs of copies that were edited in different places.
-   Further classes meet the rest until every possible pair across components
-   has been tried.  A list of n copies of one text so costs about n comparisons,
-   not n * n, and no link is lost.
+4. The classes in the remaining lists are listed anew under the rarest shingles
+   of their full sets.  Copies of one text that were edited in different places
+   have their own edits there, and where two first meet in the order of rarity
+   bounds what they can share, so few of them are compared.  Further classes
+   meet the rest until every possible pair across components has been tried.  A
+   list of n copies of one text so costs about n comparisons, not n * n, and no
+   link is lost.
 """
 
 from __future__ import annotations
@@ -148,18 +149,19 @@ def _confirmed(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(F.col("k") * (100 + percent) >= F.col("n") * percent).select("a", "b")
 
 
-def _with_reach(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add each class's set size ``n`` and ``reach``: the largest sum of both
-    sizes that a similar pair with it can have.  Entries that reach none of
-    their list go."""
-    each = sets.select("id", F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("of")).filter("of > 1").select("shingle")
-    common = each.join(shared, "shingle").groupBy("id").agg(F.count(F.lit(1)).alias("common"))
-    reach = F.floor(F.col("common") * (100 + percent) / percent)
-    sizes = sets.select("id", F.size("shingles").alias("n")).join(common, "id").select("id", "n", reach.alias("reach"))
-    lists = lists.join(stored(sizes, "near_reach"), "id")
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``(token, id, n, rest)``: each class under the rarest shingles of its full
+    set of ``n``, as many as make it meet every partner.  ``rest`` is how many
+    shingles come from this one on, which bounds what a pair that first meets
+    here can share."""
+    each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
+    shared = each.groupBy("token").agg(F.count(F.lit(1)).alias("of")).filter("of > 1")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("of", F.lit(1)), "token"))
+    placed = each.join(shared, "token", "left").withColumn("rest", F.col("n") - rank + 1)
+    lists = placed.filter(F.col("of").isNotNull() & (F.col("rest") * 100 >= F.col("n") * percent))
     least = lists.groupBy("token").agg(F.min("n").alias("least"))
-    return lists.join(least, "token").filter("n + least <= reach").drop("least")
+    possible = F.col("rest") * (100 + percent) >= (F.col("n") + F.col("least")) * percent
+    return lists.join(least, "token").filter(possible).select("token", "id", "n", "rest")
 
 
 def _open_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
@@ -206,9 +208,9 @@ def near_duplicates(
     sets = _full_sets(near.select(F.explode(F.array("a", "b")).alias("id")), docs, words)
     labels = connected_components(_confirmed(near, sets, percent))
 
-    lists = _open_lists(lists, labels)
-    sets = _full_sets(lists.select("id"), docs, words)
-    lists = _open_lists(_with_reach(lists.select("token", "id"), sets, percent), labels)
+    left = _open_lists(lists, labels)
+    sets = _full_sets(left.select("id"), docs, words)
+    lists = _open_lists(_prefixes(sets, percent), labels)
     centres = FANOUT
     while not lists.isEmpty():
         # Members outside a list's first component, which is mostly its largest, come first.
@@ -216,11 +218,11 @@ def near_duplicates(
         rank = F.row_number().over(Window.partitionBy("token").orderBy(*order))
         chosen = lists.withColumn("rank", rank).filter(F.col("rank") <= centres).drop("rank", "low")
         x, y = lists.alias("x"), chosen.alias("y")
-        possible = F.expr(
-            "x.token = y.token AND x.component != y.component AND x.n + y.n <= x.reach AND x.n + y.n <= y.reach"
+        possible = F.expr("x.token = y.token AND x.component != y.component") & (
+            F.least("x.rest", "y.rest") * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
         )
         pairs = x.join(y, possible).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        links = _confirmed(_near_pairs(pairs.distinct(), classes, least), sets, percent)
+        links = _confirmed(stored(pairs.distinct(), "near_pairs"), sets, percent)
         labels = connected_components(links.union(labels.select(F.col("id").alias("a"), F.col("component").alias("b"))))
         # The chosen have now met all that they could be linked with in their list.
         lists = lists.join(chosen.select("token", "id"), ["token", "id"], "left_anti").drop("component", "low")
