@@ -16,7 +16,6 @@ that was copied many times repeats its contexts and so proves nothing.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -44,18 +43,18 @@ BREAK, DROPPED = 0, 255
 
 
 def _letter_table() -> np.ndarray:
-    """Letter classes of code points: 1-26 for a-z with or without accents, 27-31
-    for other letters, a break for white space; the rest is left out."""
+    """Letter classes of code points: 1-26 for a-z, 27-31 for all other letters, a
+    break for white space; the rest is left out."""
     table = np.full(0x3000, DROPPED, np.uint8)
     for code in range(len(table)):
         character = chr(code)
-        base = unicodedata.normalize("NFKD", character)[:1].lower()
+        small = character.lower()
         if character.isspace():
             table[code] = BREAK
-        elif "a" <= base <= "z":
-            table[code] = ord(base) - 96
+        elif "a" <= small <= "z":
+            table[code] = ord(small[0]) - 96
         elif character.isalpha():
-            table[code] = 27 + code % 5
+            table[code] = 27 + ord(small[0]) % 5
     return table
 
 
@@ -180,12 +179,12 @@ class ToxicityModel:
 def fit_words(insults: list[str], others: list[str], landmarks: int = LANDMARKS) -> ToxicityModel:
     """Train the machine to tell ``insults`` from ``others``.
 
-    Half of the landmarks are insults, the others the last of the other words.
+    Half of the landmarks are insults, the rest are taken evenly from the others.
     Every insult also counts with a letter inserted, so that a disguised one
     still gets a positive value.
     """
     disguised = [word[: len(word) // 2] + "x" + word[len(word) // 2 :] for word in insults if len(word) > 3]
-    chosen = insults[: landmarks // 2] + others[-(landmarks // 2) :]
+    chosen = insults[: landmarks // 2] + others[:: -(-2 * len(others) // landmarks)]
     columns = np.unique(np.concatenate([_word_codes(word)[0] for word in chosen]))
     if not len(columns):
         return ToxicityModel(np.zeros(LETTERS**4, np.float32), -1.0)
