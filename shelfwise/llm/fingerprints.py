@@ -24,6 +24,8 @@ SUBSETS = 32
 LEAST_SHARE, MOST_SHARE = 1e-3, 0.1
 # Documents that are compared with their successor in one task.
 BLOCK_ROWS = 4096
+# Terms are counted by the upper 48 bits of their hash.
+TERM_SHIFT = np.uint64(16)
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,9 +37,9 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for _, data, offsets in text_slices(batch.column(0)):
-            held.append(distinct_per_text(*word_hashes(data, offsets))[0])
+            held.append(distinct_per_text(*word_hashes(data, offsets))[0] >> TERM_SHIFT)
             rows += len(held[-1])
-            if rows > 8_000_000:
+            if rows > 4_000_000:
                 yield summed()
                 held, rows = [], 0
     if rows:
@@ -69,9 +71,10 @@ def fingerprints(texts: pa.Array, terms: np.ndarray, subsets: int = SUBSETS) ->
     for _, data, offsets in text_slices(texts):
         found, counts = distinct_per_text(*word_hashes(data, offsets))
         text = np.repeat(np.arange(len(counts)), counts)
+        counted = found >> TERM_SHIFT
         inside = np.zeros(len(found), bool)
         if len(terms):
-            inside = terms[np.minimum(np.searchsorted(terms, found), len(terms) - 1)] == found
+            inside = terms[np.minimum(np.searchsorted(terms, counted), len(terms) - 1)] == counted
         inside |= (np.bincount(text[inside], minlength=len(counts)) == 0)[text]
         found, counts = found[inside], np.bincount(text[inside], minlength=len(counts))
         rows = np.zeros((len(counts), subsets), np.uint32)
