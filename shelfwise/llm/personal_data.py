@@ -243,5 +243,8 @@ def without_personal_data(docs: DataFrame, text_col: str = "text", threshold: fl
     text stays null.  The table is read twice and isn't shuffled."""
     found = docs.select(F.lit(0).cast("long"), docs[text_col]).mapInArrow(_scanned, SPANS)
     accepted = _accepted(found, threshold)
-    mask = F.pandas_udf(lambda texts: texts.map(lambda text: masked(text, accepted), na_action="ignore"), "string")
-    return docs.withColumn(text_col, mask(docs[text_col]))
+
+    def mask(texts):
+        return pa.array((masked(text.as_py(), accepted) if text.is_valid else None for text in texts), pa.string())
+
+    return docs.withColumn(text_col, F.arrow_udf(mask, "string")(docs[text_col]))

@@ -274,7 +274,7 @@ def fit_toxicity(
     for _ in range(3):
         model = fit_words(insults, others)
         # Learn from the other words that it takes for insults most.
-        score = F.pandas_udf(lambda column: column.__class__(model.worst_words(pa.array(column))), "float")
+        score = F.arrow_udf(lambda column: pa.array(model.worst_words(column)), "float")
         hardest = common.select("word", score("word").alias("value")).orderBy(F.desc("value"), "word")
         others = list(dict.fromkeys(others + [row["word"] for row in hardest.limit(TRAINING_WORDS // 4).collect()]))
     model = fit_words(insults, others)
@@ -316,6 +316,6 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5,
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(texts):
-        return texts.__class__(shared.value.probabilities(shared.value.worst_words(pa.array(texts, pa.string()))))
+        return pa.array(shared.value.probabilities(shared.value.worst_words(texts)))
 
-    return docs.filter(F.pandas_udf(scores, "double")(docs[text_col]) < threshold)
+    return docs.filter(F.arrow_udf(scores, "double")(docs[text_col]) < threshold)
