@@ -7,7 +7,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import pyarrow as pa
 import tiktoken
@@ -20,8 +20,8 @@ END_ID = 2
 OPEN_SEQUENCES = 4096
 # Pieces that a task gathers before it places them, longest first.
 LOOKAHEAD = 50_000
-# Distinct words whose ids a Python worker remembers, and their longest length.
-CACHED_WORDS = 500_000
+# Distinct words whose ids a task remembers, and their longest length.
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
 
 # How the byte-level vocabulary splits text before it merges bytes.
@@ -65,9 +65,6 @@ class ByteLevelEncoder(dict):
         return array("I", self._encode(first)).tobytes() + b"".join(map(self.__getitem__, words))
 
 
-byte_level_encoder = lru_cache(maxsize=1)(ByteLevelEncoder)
-
-
 class OpenSequences:
     """Online best-fit over a bounded number of open sequences.
 
@@ -119,7 +116,7 @@ def pieces(n_ids: int, size: int) -> Iterator[tuple[int, int]]:
 def _packed(
     batches: Iterable[pa.RecordBatch], ranks_file: str, size: int, most_open: int, with_ids: bool
 ) -> Iterator[pa.RecordBatch]:
-    encoder = byte_level_encoder(ranks_file)
+    encoder = ByteLevelEncoder(ranks_file)  # one for each task, so that an idle worker holds none
     sequences = OpenSequences(size, most_open)
     task = TaskContext.get().partitionId() << 40
     end = array("I", [END_ID]).tobytes()
