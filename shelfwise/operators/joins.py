@@ -26,13 +26,12 @@ def broadcast_if_small(
     """``broadcast(df)`` when it has at most ``max_rows`` rows (and, given the
     width ``row_bytes``, at most ``max_bytes``), else ``df``.
 
-    The count stops at the bound; it is what makes the broadcast safe when
-    the table grows.
+    The count is what makes the broadcast safe when the table grows; it is
+    summed up in each task, so no rows are shuffled for it.
     """
     if row_bytes:
         max_rows = min(max_rows, max_bytes // max(1, row_bytes))
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:

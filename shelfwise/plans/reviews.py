@@ -53,12 +53,13 @@ def approx_reviewers_per_product(reviews: DataFrame, lg_k: int = HLL_LG_K) -> Da
     """Estimated distinct reviewers per product from mergeable HLL sketches.
 
     Each task keeps one small sketch per product, so memory and shuffle stay
-    bounded by the number of products, not by the number of reviewers.
+    bounded by the number of products, not by the number of reviewers.  The
+    sketch ignores empty strings, so keys are counted with a letter before them.
     """
     return (
         reviews.filter(F.col("parent_asin").isNotNull())
         .groupBy("parent_asin")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("reviewers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("k"), "user_id"), lg_k)).alias("reviewers"))
     )
 
 

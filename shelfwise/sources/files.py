@@ -16,6 +16,16 @@ from shelfwise.sources.schemas import REVIEWS
 # Timestamp text format of review files: ISO 8601 with microseconds and offset.
 REVIEW_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Keys keep their spaces, quotes and line breaks, and an empty key isn't null.
+EXACT_TEXT = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "nullValue": "\\N",
+    "emptyValue": "",
+}
+
 
 def read_dictionary_csv(spark: SparkSession, path: str, key: str) -> DataFrame:
     """``(key string, num bigint)`` from a headered CSV; bad ids drop out.
@@ -24,13 +34,13 @@ def read_dictionary_csv(spark: SparkSession, path: str, key: str) -> DataFrame:
     '1.5' give null and the row is dropped, instead of failing the read.
     """
     raw_schema = StructType([StructField(key, StringType()), StructField("num", StringType())])
-    raw = spark.read.schema(raw_schema).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.schema(raw_schema).options(**EXACT_TEXT, multiLine="true").csv(path)
     typed = raw.select(F.col(key), F.col("num").try_cast("bigint").alias("num"))
     return typed.filter(F.col("num").isNotNull())
 
 
 def write_dictionary_csv(dictionary: DataFrame, path: str) -> None:
-    dictionary.write.mode("overwrite").option("header", "true").csv(path)
+    dictionary.write.mode("overwrite").options(**EXACT_TEXT, quoteAll="true").csv(path)
 
 
 def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:

@@ -47,10 +47,12 @@ class SnapshotTable:
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
+        updates = updates.persist()  # read twice below, computed once
         previous = self.latest_batch(spark, before=batch_id)
         merged = updates
         if previous is not None:
             old = spark.read.parquet(self.snapshot_path(previous))
             merged = old.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
         merged.write.mode("overwrite").parquet(self.snapshot_path(batch_id))
+        updates.unpersist()
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.root}/log")
