@@ -10,8 +10,8 @@ of the coordinates, so a pair above the wanted similarity agrees in at least
    class has are dropped, and of the others each class keeps only its rarest,
    just as many as make it meet every partner at least once.  A passage that
    thousands of documents share is common and so never reaches the lists.
-3. In each list one class meets all others; pairs that agree in enough
-   coordinates are confirmed on their full shingle sets.  Confirmed links join
+3. In each list one class meets all others, and pairs are counted over all
+   lists.  Those that meet most and agree in enough coordinates are confirmed on their full shingle sets.  Confirmed links join
    classes into components, and lists whose members are all in one component
    are skipped from then on.
 4. The classes in the remaining lists are listed anew under the rarest shingles
@@ -41,6 +41,10 @@ from shelfwise.llm.words import mix, shingles, text_slices, word_hashes
 COORDINATES = 64
 # Chance to miss a pair that is exactly as similar as asked for.
 MISS = 1e-6
+# How many of the classes that it meets in the first pass each class is compared
+# with, those with most lists in common first; the other pairs are left to the
+# passes after it.
+FIRST_PARTNERS = 3
 # How many classes of an open list meet the others in the pass after the first;
 # each later pass takes this many times more.
 FANOUT = 8
@@ -203,8 +207,10 @@ def near_duplicates(
     lists = stored(_postings(classes, least), "postings")
 
     first = lists.groupBy("token").agg(F.min("id").alias("a"))
-    pairs = lists.join(first, "token").filter("a < id").select("a", F.col("id").alias("b")).distinct()
-    near = _near_pairs(pairs, classes, least)
+    met = lists.join(first, "token").filter("a < id").groupBy("a", F.col("id").alias("b"))
+    often = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("lists"), "a"))
+    pairs = met.agg(F.count(F.lit(1)).alias("lists")).withColumn("rank", often).filter(F.col("rank") <= FIRST_PARTNERS)
+    near = _near_pairs(pairs.select("a", "b"), classes, least)
     sets = _full_sets(near.select(F.explode(F.array("a", "b")).alias("id")), docs, words)
     labels = connected_components(_confirmed(near, sets, percent))
 
