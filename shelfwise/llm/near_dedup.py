@@ -17,7 +17,8 @@ of the coordinates, so a pair above the wanted similarity agrees in at least
 4. The classes in the remaining lists are listed anew under the rarest shingles
    of their full sets.  Copies of one text that were edited in different places
    have their own edits there, and where two first meet in the order of rarity
-   bounds what they can share, so few of them are compared.  Further classes
+   bounds what they can share, and so do bitmaps of their sets, so few of them
+   are compared.  Further classes
    meet the rest until every possible pair across components has been tried.  A
    list of n copies of one text so costs about n comparisons, not n * n, and no
    link is lost.
@@ -26,12 +27,13 @@ of the coordinates, so a pair above the wanted similarity agrees in at least
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from math import comb
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -48,6 +50,8 @@ FIRST_PARTNERS = 3
 # How many classes of an open list meet the others in the pass after the first;
 # each later pass takes this many times more.
 FANOUT = 8
+# Words of 64 bits in the bitmap of a shingle set.
+BITMAP_WORDS = 8
 
 
 def least_matches(percent: int, coordinates: int = COORDINATES, miss: float = MISS) -> int:
@@ -90,13 +94,29 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
             )
 
 
+def _bitmaps(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``BITMAP_WORDS`` 64-bit words per set, in which every shingle flips a bit.
+
+    Shingles that two sets share flip the same bits, so their bitmaps differ in
+    at most as many bits as there are shingles in only one of the two.
+    """
+    bits = BITMAP_WORDS * 64
+    places = np.repeat(np.arange(len(sizes)), sizes) * bits + (mix(sets, 3) % np.uint64(bits)).astype(np.int64)
+    flipped = (np.bincount(places, minlength=len(sizes) * bits) & 1).astype(np.uint8)
+    return np.packbits(flipped).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in text_slices(batch.column(1)):
             sets, sizes = shingles(*word_hashes(data, offsets), words)
             ends = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
             lists = pa.ListArray.from_arrays(ends, pa.array(sets.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sizes)), lists], ["id", "shingles"])
+            ends = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BITMAP_WORDS)
+            bitmaps = pa.ListArray.from_arrays(ends, pa.array(_bitmaps(sets, sizes)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(sizes)), lists, bitmaps], ["id", "shingles", "bitmap"]
+            )
 
 
 def _enough_matches(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -126,10 +146,11 @@ def _postings(classes: DataFrame, least: int) -> DataFrame:
 
 
 def _full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``(id, shingles)`` of the documents with the given ids."""
+    """``(id, shingles, bitmap)`` of the documents with the given ids."""
     ids = stored(ids.distinct(), "near_ids")
     texts = docs.join(small_or_shuffled(ids), "id", "left_semi")
-    return stored(texts.mapInArrow(partial(_sets, words=words), "id long, shingles array<long>"), "near_sets")
+    schema = "id long, shingles array<long>, bitmap array<long>"
+    return stored(texts.mapInArrow(partial(_sets, words=words), schema), "near_sets")
 
 
 def _near_pairs(pairs: DataFrame, classes: DataFrame, least: int) -> DataFrame:
@@ -154,7 +175,7 @@ def _confirmed(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(token, id, n, rest)``: each class under the rarest shingles of its full
+    """``(token, id, n, rest, bitmap)``: each class under the rarest shingles of its full
     set of ``n``, as many as make it meet every partner.  ``rest`` is how many
     shingles come from this one on, which bounds what a pair that first meets
     here can share."""
@@ -165,7 +186,20 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     lists = placed.filter(F.col("of").isNotNull() & (F.col("rest") * 100 >= F.col("n") * percent))
     least = lists.groupBy("token").agg(F.min("n").alias("least"))
     possible = F.col("rest") * (100 + percent) >= (F.col("n") + F.col("least")) * percent
-    return lists.join(least, "token").filter(possible).select("token", "id", "n", "rest")
+    lists = lists.join(least, "token").filter(possible).select("token", "id", "n", "rest")
+    return lists.join(sets.select("id", "bitmap"), "id")
+
+
+def _can_be_near(percent: int) -> Column:
+    """Whether rows ``x`` and ``y`` of one list can share ``percent`` % of their
+    union, by what is left of their sets and by the bits in which these differ."""
+    n = F.col("x.n") + F.col("y.n")
+    differing = reduce(
+        add, (F.bit_count(F.col("x.bitmap")[i].bitwiseXOR(F.col("y.bitmap")[i])) for i in range(BITMAP_WORDS))
+    )
+    return (F.least("x.rest", "y.rest") * (100 + percent) >= n * percent) & (
+        (n - differing) * (100 + percent) >= 2 * n * percent
+    )
 
 
 def _open_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
@@ -224,9 +258,7 @@ def near_duplicates(
         rank = F.row_number().over(Window.partitionBy("token").orderBy(*order))
         chosen = lists.withColumn("rank", rank).filter(F.col("rank") <= centres).drop("rank", "low")
         x, y = lists.alias("x"), chosen.alias("y")
-        possible = F.expr("x.token = y.token AND x.component != y.component") & (
-            F.least("x.rest", "y.rest") * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
-        )
+        possible = F.expr("x.token = y.token AND x.component != y.component") & _can_be_near(percent)
         pairs = x.join(y, possible).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         links = _confirmed(stored(pairs.distinct(), "near_pairs"), sets, percent)
         labels = connected_components(links.union(labels.select(F.col("id").alias("a"), F.col("component").alias("b"))))
