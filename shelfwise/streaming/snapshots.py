@@ -1,12 +1,11 @@
-"""A keyed results table kept current by a streaming query's update output.
-
-Each micro-batch replaces the rows of the keys it updated: the previous
-snapshot minus those keys, plus the updated rows, is written as a new
-snapshot named after the batch id, and a one-row entry is appended to the
-table's log.  Readers take the newest logged snapshot.  A batch that is
-replayed after a failure rewrites its own snapshot from the same previous
-one, so replays are idempotent.  Each snapshot is a full copy, sized by the
-number of keys (products), not by the number of events.
+"""A table of running totals per key, kept current by a stream.
+
+Each micro-batch adds its rows to the previous snapshot and writes the result as
+a new snapshot named after the batch id; a one-row entry is then appended to the
+table's log.  Readers take the newest logged snapshot.  A batch that is replayed
+after a failure rewrites its own snapshot from the same previous one, so replays
+are idempotent.  Each snapshot is a full copy, sized by the number of keys
+(products), not by the number of events.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -45,14 +44,16 @@ class SnapshotTable:
         latest = self.latest_batch(spark)
         return None if latest is None else spark.read.parquet(self.snapshot_path(latest))
 
-    def merge(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        updates = updates.persist()  # read twice below, computed once
+    def add(self, rows: DataFrame, batch_id: int, totals: Sequence[Column]) -> None:
+        """Total ``rows`` with the previous snapshot, per key.
+
+        ``totals`` are aggregates over the columns of ``rows``, which the
+        snapshot has too, so that they can be applied to both at once.
+        """
+        spark = rows.sparkSession
         previous = self.latest_batch(spark, before=batch_id)
-        merged = updates
         if previous is not None:
             old = spark.read.parquet(self.snapshot_path(previous))
-            merged = old.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(self.snapshot_path(batch_id))
-        updates.unpersist()
+            rows = old.select(*rows.columns).unionByName(rows)
+        rows.groupBy(*self.keys).agg(*totals).write.mode("overwrite").parquet(self.snapshot_path(batch_id))
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.root}/log")

@@ -113,3 +113,22 @@ def test_continuous_totals_pick_up_new_files(spark, tmp_path):
         query.stop()
     got = SnapshotTable(root, ["parent_asin"]).read(spark).collect()
     assert [(r.parent_asin, r.review_count, r.mean_rating) for r in got] == [("P1", 2, 4.0)]
+
+
+def test_old_reviews_and_copies_count_once_in_any_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    new, old = review("U1", "P1", 5.0, 28), review("U2", "P1", 2.0, 3)
+    land(spark, landing, "a", [new, new], REVIEWS)
+    jobs = {
+        "totals": review_streams.product_rating_totals,
+        "weekly": review_streams.weekly_product_ratings,
+    }
+    counted = {}
+    # The second delivery is 25 days older than the first, the third repeats both.
+    for name, rows in (("a", None), ("b", [old, new]), ("c", [old, new, old])):
+        if rows:
+            land(spark, landing, name, rows, REVIEWS)
+        for job, run in jobs.items():
+            got = run(spark, landing + "/*/", str(tmp_path / job), str(tmp_path / f"{job}-progress"))
+            counted[name, job] = tuple(got.agg(F.sum("review_count"), F.sum("rating_sum")).first())
+    assert counted == {(name, job): (1, 5.0) if name == "a" else (2, 7.0) for name in "abc" for job in jobs}
