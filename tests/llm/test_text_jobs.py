@@ -354,3 +354,14 @@ def test_rows_without_an_id(spark):
     assert fingerprints.fingerprint_stability(table).count() == 5
     assert sharding.interleaved_shards(table).count() == 5
     assert token_counts.count_tokens(table, tokenizer("piece_bpe_32k.model")).count() == 5
+
+
+def test_bitmaps_never_differ_in_more_bits_than_shingles():
+    rng = np.random.default_rng(5)
+    shared = rng.integers(0, 2**63, 200).astype(np.uint64)
+    sets = [shared, np.append(shared[:150], rng.integers(0, 2**63, 40).astype(np.uint64)), shared[:0], shared[:1]]
+    bitmaps = near_dedup._bitmaps(np.concatenate(sets), np.array([len(s) for s in sets])).reshape(len(sets), -1)
+    for one, bits in zip(sets, bitmaps, strict=True):
+        for other, others in zip(sets, bitmaps, strict=True):
+            differing = int(np.bitwise_count((bits ^ others).view(np.uint64)).sum())
+            assert differing <= len(np.setxor1d(one, other))
