@@ -82,11 +82,11 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count_of(kind):
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     strict = F.filter("spans", lambda s: s["strict"])
-    counts = [
-        F.size(F.filter(strict, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.KINDS
-    ]
+    counts = [count_of(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
