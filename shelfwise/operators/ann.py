@@ -4,15 +4,14 @@ Item vectors (unit-normalised for cosine search) are clustered with Spark
 ML's ``KMeans`` into about sqrt(n) lists.  For every list the index keeps its
 centroid c and radius r (the largest distance of a member from c), so
 q . x <= q . c + |q| r bounds every member's score.  Each query probes the
-``n_probe`` lists with the highest bounds.  Work is list-major: for a batch
-of queries, every list is multiplied once with all the queries that probe
-it, and the results merge into each query's running top k.  Returned scores
-are exact for the pairs returned; only the candidate set is approximate.
-
-Like the exact operator, the index (centroids, radii and list-ordered items)
-is broadcast only after its size is checked; beyond the bound the exact
-replicated form of ``top_k_scores`` answers instead, which is slower but
-within any allowed error.
+lists with the highest bounds; how many is measured, on sampled queries whose
+exact best items are known.  Returned scores are exact for the pairs returned;
+only the candidate set is approximate.
+
+The driver holds the centroids and radii, which grow with the square root of
+the catalog.  The items stay distributed and go over the queries in sweeps of
+bounded size, as in the exact operator.  In each sweep every list is multiplied
+once with all the queries of a batch that probe it.
 """
 
 from __future__ import annotations
@@ -23,30 +22,78 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.vectors import is_zero_vector
 from shelfwise.operators import topk
 from shelfwise.operators.topk import (
     DECIMALS,
-    DEFAULT_MAX_BROADCAST_BYTES,
+    DEFAULT_SWEEP_BYTES,
     RESULT_SCHEMA,
     normalise_rows,
     order_best,
-    result_frame,
     stack_vectors,
+    sweep_count,
+    swept_top_k,
     top_k_scores,
+    vectors_to_score,
 )
+from shelfwise.workspace import new_run_dir
 
-DEFAULT_PROBE_FRACTION = 0.7
-# Below this many candidates an exact scan is cheaper than building an index.
-DEFAULT_EXACT_BELOW = 50_000
+# Share of the sampled queries' exact best items that the probed lists must hold.
+DEFAULT_RECALL = 0.97
+# Queries whose exact best items are found to choose how many lists to probe.
+SAMPLED_QUERIES = 500
+# The centroids are fitted to a sample of about this many vectors; all are indexed.
+FITTED_VECTORS = 1_000_000
 KMEANS_ITER = 20
 SEED = 42
 
 
+def _indexed(c: DataFrame, n: int, n_lists: int, cosine: bool, seed: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The candidates with their ``list``, and all lists' centroids and radii."""
+    vectors = c.withColumn("v", array_to_vector(F.col("features").cast("array<double>")))
+    if cosine:
+        vectors = Normalizer(inputCol="v", outputCol="unit").transform(vectors).drop("v").withColumnRenamed("unit", "v")
+    means = KMeans(k=n_lists, maxIter=KMEANS_ITER, seed=seed, featuresCol="v", predictionCol="list")
+    model = means.fit(vectors.sample(min(1.0, FITTED_VECTORS / n), seed=seed) if n > FITTED_VECTORS else vectors)
+    centres = np.array(model.clusterCenters())
+    folder = new_run_dir(c.sparkSession, "vector_lists")
+    model.transform(vectors).select("id", "features", "list").write.parquet(folder)
+    lists = c.sparkSession.read.parquet(folder)
+
+    def distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                m = stack_vectors(pdf["features"])
+                away = (normalise_rows(m) if cosine else m) - centres[pdf["list"]]
+                yield pd.DataFrame({"list": pdf["list"], "away": np.linalg.norm(away, axis=1)})
+
+    radii = np.zeros(len(centres))
+    for row in lists.mapInPandas(distances, "list int, away double").groupBy("list").agg(F.max("away")).collect():
+        radii[row[0]] = row[1]
+    return lists, centres, radii
+
+
+def _list_order(q_mat: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Per query, all lists by the highest score that a member can have."""
+    upper = q_mat @ centres.T + np.linalg.norm(q_mat, axis=1)[:, None] * radii[None, :]
+    return np.argsort(-upper, axis=1, kind="stable")
+
+
+def _probes_for(recall: float, exact: pd.DataFrame, cosine: bool, centres: np.ndarray, radii: np.ndarray) -> int:
+    """The fewest lists to probe that hold a share ``recall`` of the ``exact``
+    results, given with their query's ``features`` and their own ``list``."""
+    if exact.empty:
+        return len(centres)
+    q_mat = stack_vectors(exact["features"])
+    order = _list_order(normalise_rows(q_mat) if cosine else q_mat, centres, radii)
+    places = np.sort((order == exact["list"].to_numpy()[:, None]).argmax(axis=1))
+    return int(places[math.ceil(recall * len(places)) - 1]) + 1
+
+
 def approx_top_k_scores(
     queries: DataFrame,
     candidates: DataFrame,
@@ -55,101 +102,56 @@ def approx_top_k_scores(
     exclude_self: bool = False,
     n_lists: int | None = None,
     n_probe: int | None = None,
-    probe_fraction: float = DEFAULT_PROBE_FRACTION,
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    recall: float = DEFAULT_RECALL,
+    sweep_bytes: int = DEFAULT_SWEEP_BYTES,
     seed: int = SEED,
     decimals: int = DECIMALS,
-    exact_below: int = DEFAULT_EXACT_BELOW,
 ) -> DataFrame:
     """Approximate ``top_k_scores``: same output columns and ordering rules.
 
-    Catalogs with fewer than ``exact_below`` candidates are scanned exactly,
-    since there the index costs more to build than it saves.
+    Each query probes ``n_probe`` lists, or else as many as held a share
+    ``recall`` of the exact results of ``SAMPLED_QUERIES`` queries.
     """
-    spark = queries.sparkSession
-    q = queries.select(F.col("id").cast("long").alias("id"), "features")
-    c = candidates.select(F.col("id").cast("long").alias("id"), "features")
-    if cosine:
-        q = q.filter(~is_zero_vector(F.col("features")))
-        c = c.filter(~is_zero_vector(F.col("features")))
-    stats = c.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d")).first()
-    n, dim = int(stats["n"]), int(stats["d"] or 0)
-    if n == 0:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    if n < exact_below:
-        return top_k_scores(queries, candidates, k=k, cosine=cosine, exclude_self=exclude_self,
-                            max_broadcast_bytes=max_broadcast_bytes)
-    if n * (2 * dim + 2) * 8 > max_broadcast_bytes:
-        return top_k_scores(queries, candidates, k=k, cosine=cosine, exclude_self=exclude_self,
-                            max_broadcast_bytes=0)
-    lists = n_lists or max(1, int(round(math.sqrt(n))))
-    probes = n_probe or max(1, math.ceil(lists * probe_fraction))
-
-    def unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            m = stack_vectors(pdf["features"])
-            yield pd.DataFrame({"id": pdf["id"], "v": list(normalise_rows(m) if cosine else m)})
-
-    prepared = c.mapInPandas(unit, "id long, v array<double>") if cosine else c.select(
-        "id", F.col("features").cast("array<double>").alias("v")
-    )
-    vecs = prepared.select("id", array_to_vector("v").alias("v"))
-    model = KMeans(k=min(lists, n), maxIter=KMEANS_ITER, seed=seed, featuresCol="v", predictionCol="list").fit(vecs)
-    assigned = model.transform(vecs).select("id", "list").join(c, "id")
-
-    pdf = assigned.toPandas()
-    order = np.lexsort((pdf["id"].to_numpy(), pdf["list"].to_numpy()))
-    ids = pdf["id"].to_numpy(dtype=np.int64)[order]
-    raw = stack_vectors(pdf["features"])[order]
-    lists_sorted = pdf["list"].to_numpy()[order]
-    mat = normalise_rows(raw) if cosine else raw
-    n_found = int(lists_sorted.max()) + 1
-    bounds = np.searchsorted(lists_sorted, np.arange(n_found + 1))
-    centres = np.zeros((n_found, mat.shape[1]))
-    radii = np.zeros(n_found)
-    for li in range(n_found):
-        members = mat[bounds[li] : bounds[li + 1]]
-        if len(members):
-            centres[li] = members.mean(axis=0)
-            radii[li] = np.sqrt(((members - centres[li]) ** 2).sum(axis=1)).max()
-    index = spark.sparkContext.broadcast((ids, mat, centres, radii, bounds))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c_ids, c_mat, cents, rad, starts = index.value
-        n_probe_lists = min(probes, len(cents))
-        for batch in batches:
-            if len(batch) == 0:
-                continue
-            q_ids = batch["id"].to_numpy(dtype=np.int64)
-            q_raw = stack_vectors(batch["features"])
-            q_mat = normalise_rows(q_raw) if cosine else q_raw
-            q_norm = np.linalg.norm(q_mat, axis=1)
-            upper = q_mat @ cents.T + q_norm[:, None] * rad[None, :]
-            probe = np.argsort(-upper, axis=1, kind="stable")[:, :n_probe_lists]
-            best_ids = np.full((len(q_ids), 0), -1, dtype=np.int64)
-            best_scores = np.full((len(q_ids), 0), -np.inf)
-            # List-major: every list is scored once, against all queries probing it.
-            for li in range(len(cents)):
-                lo, hi = starts[li], starts[li + 1]
-                probing = np.flatnonzero((probe == li).any(axis=1))
-                if lo == hi or len(probing) == 0:
-                    continue
-                width = max(best_ids.shape[1], min(k, best_ids.shape[1] + hi - lo))
-                if width > best_ids.shape[1]:
-                    pad = width - best_ids.shape[1]
-                    best_ids = np.hstack([best_ids, np.full((len(q_ids), pad), -1, dtype=np.int64)])
-                    best_scores = np.hstack([best_scores, np.full((len(q_ids), pad), -np.inf)])
-                step = max(1, topk.MAX_SCORE_CELLS // (hi - lo))
-                for start in range(0, len(probing), step):
-                    rows = probing[start : start + step]
-                    s = q_mat[rows] @ c_mat[lo:hi].T
-                    if exclude_self:
-                        s[q_ids[rows][:, None] == c_ids[lo:hi][None, :]] = -np.inf
-                    all_ids = np.hstack([best_ids[rows], np.broadcast_to(c_ids[lo:hi], (len(rows), hi - lo))])
-                    all_scores = np.hstack([best_scores[rows], s])
-                    keep = order_best(all_ids, all_scores, width, decimals)
-                    best_ids[rows] = np.take_along_axis(all_ids, keep, axis=1)
-                    best_scores[rows] = np.take_along_axis(all_scores, keep, axis=1)
-            yield result_frame(q_ids, best_ids, best_scores)
-
-    return q.mapInPandas(score, RESULT_SCHEMA)
+    q = vectors_to_score(queries, "id", "features", cosine)
+    c = vectors_to_score(candidates, "id", "features", cosine)
+    n, sweeps = c.count(), sweep_count(c, sweep_bytes)
+    if not n:
+        return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    lists, centres, radii = _indexed(c, n, min(n, n_lists or round(math.sqrt(n))), cosine, seed)
+    if not n_probe:
+        sample = q.orderBy(F.xxhash64("id", F.lit(seed))).limit(SAMPLED_QUERIES)
+        best = top_k_scores(sample, c, k, cosine, exclude_self, sweep_bytes=sweep_bytes)
+        known = best.join(lists.select(F.col("id").alias("candidate_id"), "list"), "candidate_id")
+        known = known.join(sample.withColumnRenamed("id", "query_id"), "query_id").select("features", "list")
+        n_probe = _probes_for(recall, known.toPandas(), cosine, centres, radii)
+
+    def load(part: DataFrame):
+        pdf = part.toPandas().sort_values(["list", "id"])
+        mat = stack_vectors(pdf["features"])
+        starts = np.searchsorted(pdf["list"].to_numpy(), np.arange(len(centres) + 1))
+        return pdf["id"].to_numpy(dtype=np.int64), normalise_rows(mat) if cosine else mat, starts
+
+    def score(q_ids, q_mat, block):
+        c_ids, c_mat, starts = block
+        if cosine:
+            q_mat = normalise_rows(q_mat)
+        probed = np.zeros((len(q_ids), len(centres)), dtype=bool)
+        np.put_along_axis(probed, _list_order(q_mat, centres, radii)[:, :n_probe], True, axis=1)
+        best_ids = np.full((len(q_ids), k), -1, dtype=np.int64)
+        best_scores = np.full((len(q_ids), k), -np.inf)
+        for number, (lo, hi) in enumerate(zip(starts, starts[1:])):
+            probing = np.flatnonzero(probed[:, number]) if lo < hi else []
+            step = max(1, topk.MAX_SCORE_CELLS // max(1, hi - lo))
+            for first in range(0, len(probing), step):
+                rows = probing[first : first + step]
+                scores = q_mat[rows] @ c_mat[lo:hi].T
+                if exclude_self:
+                    scores[q_ids[rows][:, None] == c_ids[lo:hi][None, :]] = -np.inf
+                all_ids = np.hstack([best_ids[rows], np.broadcast_to(c_ids[lo:hi], scores.shape)])
+                all_scores = np.hstack([best_scores[rows], scores])
+                keep = order_best(all_ids, all_scores, k, decimals)
+                best_ids[rows] = np.take_along_axis(all_ids, keep, axis=1)
+                best_scores[rows] = np.take_along_axis(all_scores, keep, axis=1)
+        return best_ids, best_scores
+
+    return swept_top_k(q, lists, sweeps, load, score, k, decimals)

@@ -5,17 +5,14 @@ vector with every item vector) and for similar products (cosine of an item
 vector with every other item vector).  Both are all-pairs problems, so the
 design goal is to keep the pairs out of Spark rows:
 
-* Broadcast form (the default).  Candidates are counted; while their packed
-  size stays under ``max_broadcast_bytes`` they are shipped to the executors
-  as broadcast blocks of at most ``block_rows`` rows each.  Every task scores
-  its own batches of query vectors against each block with one NumPy matrix
-  product and keeps a running top k, so only k rows per query ever leave the
-  task and there is no shuffle at all.
-* Replicated form, beyond the broadcast bound.  Queries are cut into chunks
-  and candidates into blocks of at most ``block_rows`` rows; each (chunk,
-  block) pair meets in one ``cogroup`` task of bounded size, emits its local
-  top k, and a per-query window keeps the final k.  Queries are copied once
-  per block and candidates once per chunk.
+* Candidates go over the queries in sweeps.  Each sweep broadcasts at most
+  ``sweep_bytes`` of packed candidate vectors, and every task scores its own
+  batches of query vectors against them with NumPy matrix products, keeping a
+  running top k.  Only k entries per query ever leave a task, and neither
+  queries nor candidates are copied or shuffled per block.
+* A catalog that fits one sweep is read where it lies.  A larger one is written
+  once, split by sweep, so each candidate is read once however many sweeps it
+  takes; the running top k is written between them.
 
 Ordering is the score rounded to ``decimals`` places, descending, then the
 candidate id ascending, so equal scores rank the same on every engine.
@@ -24,17 +21,20 @@ candidate id ascending, so equal scores rank the same on every engine.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelfwise.functions.vectors import is_zero_vector
+from shelfwise.workspace import new_run_dir
 
 DEFAULT_BLOCK_ROWS = 20_000
-DEFAULT_MAX_BROADCAST_BYTES = 1 << 30
+# Packed candidate vectors that a sweep sends to every task.
+DEFAULT_SWEEP_BYTES = 128 << 20
 DECIMALS = 6
 
 RESULT_SCHEMA = "query_id long, rank int, candidate_id long, score double"
@@ -99,7 +99,7 @@ def _running_top_k(q_ids, q_mat, blocks, k, decimals, exclude_self):
     The batch is cut into slices so that no score matrix exceeds
     ``MAX_SCORE_CELLS`` entries, whatever the block and batch sizes.
     """
-    widest = max((len((b.value if hasattr(b, "value") else b)[0]) for b in blocks), default=1)
+    widest = max((len(b[0]) for b in blocks), default=1)
     step = max(1, MAX_SCORE_CELLS // max(1, widest))
     if len(q_ids) <= step:
         return _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self)
@@ -121,7 +121,7 @@ def _running_top_k(q_ids, q_mat, blocks, k, decimals, exclude_self):
 def _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self):
     best_ids = best_scores = None
     for block in blocks:
-        c_ids, c_mat = block.value if hasattr(block, "value") else block
+        c_ids, c_mat = block
         if len(c_ids) == 0:
             continue
         scores = q_mat @ c_mat.T
@@ -158,7 +158,7 @@ def result_frame(q_ids, best_ids, best_scores) -> pd.DataFrame:
     )
 
 
-def _prepare(df: DataFrame, id_col: str, features_col: str, cosine: bool) -> DataFrame:
+def vectors_to_score(df: DataFrame, id_col: str, features_col: str, cosine: bool) -> DataFrame:
     out = df.select(F.col(id_col).cast("long").alias("id"), F.col(features_col).alias("features"))
     if cosine:
         out = out.filter(~is_zero_vector(F.col("features")))
@@ -166,7 +166,7 @@ def _prepare(df: DataFrame, id_col: str, features_col: str, cosine: bool) -> Dat
 
 
 def _collect_block(block: DataFrame, cosine: bool):
-    """A candidate block as (ids ascending, matrix), ordered after collection."""
+    """One sweep's candidates as (ids ascending, matrix), ordered after collection."""
     pdf = block.toPandas()
     order = np.argsort(pdf["id"].to_numpy(dtype=np.int64), kind="stable")
     ids = pdf["id"].to_numpy(dtype=np.int64)[order]
@@ -174,6 +174,62 @@ def _collect_block(block: DataFrame, cosine: bool):
     return ids, (normalise_rows(mat) if cosine else mat)
 
 
+def sweep_count(candidates: DataFrame, sweep_bytes: int) -> int:
+    """Sweeps that keep each one's vectors within ``sweep_bytes``; 0 without candidates."""
+    stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d")).first()
+    return math.ceil(stats["n"] * max(stats["d"] or 0, 1) * 8 / sweep_bytes)
+
+
+def swept_top_k(
+    queries: DataFrame, candidates: DataFrame, sweeps: int, load: Callable, score: Callable, k: int, decimals: int
+) -> DataFrame:
+    """The best ``k`` of all candidates per query, found in ``sweeps`` sweeps.
+
+    ``load`` turns one sweep's candidates into the block that is broadcast, and
+    ``score(ids, vectors, block)`` gives the best candidate ids and scores in it
+    for a batch of queries.
+    """
+    spark = queries.sparkSession
+    parts = [candidates]
+    if sweeps > 1:
+        folder = new_run_dir(spark, "candidates")
+        split = candidates.withColumn("sweep", F.pmod(F.xxhash64("id"), F.lit(sweeps)).cast("int"))
+        split.repartition(sweeps, "sweep").write.partitionBy("sweep").parquet(folder)
+        schema = StructType([*candidates.schema.fields, StructField("sweep", IntegerType())])
+        split = spark.read.schema(schema).parquet(folder)
+        parts = [split.filter(F.col("sweep") == i).drop("sweep") for i in range(sweeps)]
+    features = queries.schema["features"].dataType.simpleString()
+    running = f"id long, features {features}, best_ids array<long>, best_scores array<double>"
+
+    def sweep(block, last: bool):
+        def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                ids = pdf["id"].to_numpy(dtype=np.int64)
+                best_ids, best_scores = score(ids, stack_vectors(pdf["features"]), block.value)
+                if "best_ids" in pdf:
+                    best_ids = np.hstack([np.stack(pdf["best_ids"]).astype(np.int64), best_ids])
+                    best_scores = np.hstack([np.stack(pdf["best_scores"]).astype(np.float64), best_scores])
+                    keep = order_best(best_ids, best_scores, k, decimals)
+                    best_ids = np.take_along_axis(best_ids, keep, axis=1)
+                    best_scores = np.take_along_axis(best_scores, keep, axis=1)
+                if last:
+                    yield result_frame(ids, best_ids, best_scores)
+                else:
+                    yield pdf[["id", "features"]].assign(best_ids=list(best_ids), best_scores=list(best_scores))
+
+        return scored
+
+    for part in parts[:-1]:
+        block = spark.sparkContext.broadcast(load(part))
+        folder = new_run_dir(spark, "running_top_k")
+        queries.mapInPandas(sweep(block, last=False), running).write.parquet(folder)
+        block.unpersist()
+        queries = spark.read.schema(running).parquet(folder)
+    return queries.mapInPandas(sweep(spark.sparkContext.broadcast(load(parts[-1])), last=True), RESULT_SCHEMA)
+
+
 def top_k_scores(
     queries: DataFrame,
     candidates: DataFrame,
@@ -183,8 +239,7 @@ def top_k_scores(
     id_col: str = "id",
     features_col: str = "features",
     block_rows: int = DEFAULT_BLOCK_ROWS,
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    query_chunks: int | None = None,
+    sweep_bytes: int = DEFAULT_SWEEP_BYTES,
     decimals: int = DECIMALS,
 ) -> DataFrame:
     """For every query vector, its ``k`` best candidates.
@@ -192,83 +247,17 @@ def top_k_scores(
     Returns ``query_id, rank, candidate_id, score`` with ``score`` the exact
     (unrounded) dot product or cosine in double.  With ``cosine`` all-zero
     vectors are dropped from both sides; with ``exclude_self`` a candidate is
-    never its own query's result.
+    never its own query's result.  Candidate ids must be unique.
     """
-    q = _prepare(queries, id_col, features_col, cosine)
-    c = _prepare(candidates, id_col, features_col, cosine)
-    stats = c.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d")).first()
-    n, dim = int(stats["n"]), int(stats["d"] or 0)
-    if n == 0:
+    q = vectors_to_score(queries, id_col, features_col, cosine)
+    c = vectors_to_score(candidates, id_col, features_col, cosine)
+    sweeps = sweep_count(c, sweep_bytes)
+    if not sweeps:
         return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    if n * max(dim, 1) * 8 <= max_broadcast_bytes:
-        return _broadcast_top_k(q, c, n, k, cosine, exclude_self, block_rows, decimals)
-    return _replicated_top_k(q, c, n, k, cosine, exclude_self, block_rows, query_chunks, decimals)
-
-
-def _broadcast_top_k(q, c, n, k, cosine, exclude_self, block_rows, decimals):
-    spark = q.sparkSession
-    n_blocks = max(1, math.ceil(n / block_rows))
-    if n_blocks == 1:
-        parts = [c]
-    else:
-        from shelfwise.operators.ids import assign_consecutive_ids
-
-        ranked = assign_consecutive_ids(c, [F.col("id")], 0, id_col="_pos", limit=None)
-        parts = [
-            ranked.filter((F.col("_pos") / block_rows).cast("long") == b).drop("_pos")
-            for b in range(n_blocks)
-        ]
-    blocks = [spark.sparkContext.broadcast(_collect_block(p, cosine)) for p in parts]
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            q_ids = pdf["id"].to_numpy(dtype=np.int64)
-            q_mat = stack_vectors(pdf["features"])
-            if cosine:
-                q_mat = normalise_rows(q_mat)
-            best_ids, best_scores = _running_top_k(q_ids, q_mat, blocks, k, decimals, exclude_self)
-            yield result_frame(q_ids, best_ids, best_scores)
-
-    return q.mapInPandas(score, RESULT_SCHEMA)
-
-
-def _replicated_top_k(q, c, n, k, cosine, exclude_self, block_rows, query_chunks, decimals):
-    n_blocks = max(1, math.ceil(n / block_rows))
-    # Each candidate row is copied once per query chunk, so use as few chunks
-    # as keep every chunk within ``block_rows`` queries.
-    query_chunks = query_chunks or max(1, math.ceil(q.count() / block_rows))
-    chunk = F.pmod(F.xxhash64("id"), F.lit(query_chunks)).cast("int")
-    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
-    q_rep = q.withColumn("_q", chunk).withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    c_rep = c.withColumn("_b", block).withColumn(
-        "_q", F.explode(F.sequence(F.lit(0), F.lit(query_chunks - 1)))
-    )
 
-    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if len(left) == 0 or len(right) == 0:
-            return result_frame(np.zeros(0, dtype=np.int64), np.zeros((0, 0), dtype=np.int64), np.zeros((0, 0)))
-        right = right.sort_values("id")
-        c_ids = right["id"].to_numpy(dtype=np.int64)
-        c_mat = stack_vectors(right["features"])
-        q_ids = left["id"].to_numpy(dtype=np.int64)
-        q_mat = stack_vectors(left["features"])
-        if cosine:
-            c_mat, q_mat = normalise_rows(c_mat), normalise_rows(q_mat)
-        best_ids, best_scores = _running_top_k(q_ids, q_mat, [(c_ids, c_mat)], k, decimals, exclude_self)
-        return result_frame(q_ids, best_ids, best_scores)
-
-    local = (
-        q_rep.groupBy("_q", "_b")
-        .cogroup(c_rep.groupBy("_q", "_b"))
-        .applyInPandas(score, RESULT_SCHEMA)
-    )
-    w = Window.partitionBy("query_id").orderBy(
-        F.round("score", decimals).desc(), F.col("candidate_id").asc()
-    )
-    return (
-        local.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select("query_id", F.col("rank").cast("int"), "candidate_id", "score")
-    )
+    def score(q_ids, q_mat, block):
+        c_ids, c_mat = block
+        blocks = [(c_ids[i : i + block_rows], c_mat[i : i + block_rows]) for i in range(0, len(c_ids), block_rows)]
+        return _running_top_k(q_ids, normalise_rows(q_mat) if cosine else q_mat, blocks, k, decimals, exclude_self)
+
+    return swept_top_k(q, c, sweeps, lambda part: _collect_block(part, cosine), score, k, decimals)

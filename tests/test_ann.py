@@ -2,9 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import ann
+from shelfwise.operators.topk import top_k_scores
 from shelfwise.plans import model
 
 
@@ -32,7 +35,7 @@ def test_user_top10_recall(spark, tables_dir, scale):
     folder = tables_dir(scale)
     users = spark.read.parquet(folder + "/user_factors.parquet")
     items = spark.read.parquet(folder + "/item_factors.parquet")
-    approx = model.approx_user_top_k(users, items, exact_below=0)
+    approx = model.approx_user_top_k(users, items)
     exact = model.user_top10_from_factors_from_tables(spark, folder)
     assert recall(approx, exact, "num_id", "num_product", "rating") >= 0.9
     joined = approx.join(exact.select("num_id", "num_product", F.col("rating").alias("x")), ["num_id", "num_product"])
@@ -43,14 +46,27 @@ def test_user_top10_recall(spark, tables_dir, scale):
 def test_similar_products_recall(spark, tables_dir, scale):
     folder = tables_dir(scale)
     items = spark.read.parquet(folder + "/item_factors.parquet")
-    approx = model.approx_similar_neighbours(items, exact_below=0)
+    approx = model.approx_similar_neighbours(items)
     exact = model.similar_neighbours(items)
     assert recall(approx, exact, "product1", "product2", "similarity") >= 0.9
     assert approx.filter(F.col("product1") == F.col("product2")).count() == 0
 
 
-def test_small_catalogs_are_scanned_exactly(spark, tables_dir):
-    folder = tables_dir("sf0.001")
-    approx = model.approx_user_top10_from_tables(spark, folder)
-    exact = model.user_top10_from_factors_from_tables(spark, folder)
-    assert sorted(approx.collect()) == sorted(exact.collect())
+def test_several_sweeps_find_what_one_finds(spark, tables_dir):
+    items = spark.read.parquet(tables_dir("sf0.01") + "/item_factors.parquet")
+    one = model.approx_similar_neighbours(items, n_probe=4)
+    several = model.approx_similar_neighbours(items, n_probe=4, sweep_bytes=5000)
+    assert [r[:3] for r in sorted(one.collect())] == [r[:3] for r in sorted(several.collect())]
+
+
+def test_few_lists_are_probed_on_clustered_vectors(spark):
+    """Made-up vectors in 20 tight groups: a fraction of the lists holds nearly all neighbours."""
+    rng = np.random.default_rng(3)
+    points = np.repeat(rng.normal(size=(20, 8)), 20, axis=0) + rng.normal(scale=0.01, size=(400, 8))
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "id long, features array<double>")
+    lists, centres, radii = ann._indexed(items, 400, 20, True, 1)
+    exact = top_k_scores(items, items, cosine=True, exclude_self=True)
+    known = exact.join(lists.select(F.col("id").alias("candidate_id"), "list"), "candidate_id").join(
+        items.withColumnRenamed("id", "query_id"), "query_id"
+    )
+    assert ann._probes_for(0.9, known.toPandas(), True, centres, radii) <= 5

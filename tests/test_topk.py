@@ -67,10 +67,10 @@ def same(got, want):
     [
         {},
         {"block_rows": 7},
-        {"max_broadcast_bytes": 0, "block_rows": 9, "query_chunks": 3},
-        {"max_broadcast_bytes": 0, "block_rows": 9},
+        {"sweep_bytes": 600},
+        {"sweep_bytes": 250, "block_rows": 3},
     ],
-    ids=["one_block", "many_blocks", "replicated", "replicated_derived_chunks"],
+    ids=["one_block", "many_blocks", "three_sweeps", "many_sweeps_and_blocks"],
 )
 @pytest.mark.parametrize("cosine", [False, True])
 def test_forms_agree_with_brute_force(spark, form, cosine):
