@@ -131,7 +131,7 @@ def approx_top_k_scores(
         starts = np.searchsorted(pdf["list"].to_numpy(), np.arange(len(centres) + 1))
         return pdf["id"].to_numpy(dtype=np.int64), normalise_rows(mat) if cosine else mat, starts
 
-    def score(q_ids, q_mat, block):
+    def score(q_ids, q_mat, block, _excluded):
         c_ids, c_mat, starts = block
         if cosine:
             q_mat = normalise_rows(q_mat)

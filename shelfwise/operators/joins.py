@@ -64,13 +64,18 @@ def hot_keys(facts: DataFrame, on: str, hot_rows: int, max_hot_keys: int = MAX_H
     return [r[on] for r in found.collect()]
 
 
+def text_bytes(df: DataFrame) -> int:
+    """The size of ``df`` written as JSON text, summed up in each task."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("n")).first()["n"] or 0
+
+
 def join_derived_dictionary(
     facts: DataFrame, dictionary: DataFrame, source: DataFrame, on: str, how: str = "inner"
 ) -> DataFrame:
     """Join facts to a dictionary derived from ``source`` (for example the
-    deduplicated catalog), deciding the broadcast on ``source``'s row count,
-    which bounds the dictionary's, so the derivation is not run twice."""
-    if broadcast_if_small(source) is not source:
+    deduplicated catalog), deciding the broadcast on ``source``'s rows and
+    bytes, which bound the dictionary's, so the derivation is not run twice."""
+    if broadcast_if_small(source) is not source and text_bytes(source) <= DEFAULT_BROADCAST_BYTES:
         return facts.join(F.broadcast(dictionary), on, how)
     return salted_join(facts, dictionary, on, how, DERIVED_SALT_BUCKETS)
 

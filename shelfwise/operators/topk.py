@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from shelfwise.functions.vectors import is_zero_vector
 from shelfwise.workspace import new_run_dir
@@ -93,7 +93,7 @@ def _select(scores: np.ndarray, ids: np.ndarray, k: int, decimals: int) -> np.nd
 MAX_SCORE_CELLS = 8_000_000
 
 
-def _running_top_k(q_ids, q_mat, blocks, k, decimals, exclude_self):
+def _running_top_k(q_ids, q_mat, blocks, k, decimals, exclude_self, excluded=None):
     """Score a batch of queries against every block, keeping the best k.
 
     The batch is cut into slices so that no score matrix exceeds
@@ -102,9 +102,17 @@ def _running_top_k(q_ids, q_mat, blocks, k, decimals, exclude_self):
     widest = max((len(b[0]) for b in blocks), default=1)
     step = max(1, MAX_SCORE_CELLS // max(1, widest))
     if len(q_ids) <= step:
-        return _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self)
+        return _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self, excluded)
     parts = [
-        _running_top_k_slice(q_ids[i : i + step], q_mat[i : i + step], blocks, k, decimals, exclude_self)
+        _running_top_k_slice(
+            q_ids[i : i + step],
+            q_mat[i : i + step],
+            blocks,
+            k,
+            decimals,
+            exclude_self,
+            None if excluded is None else excluded[i : i + step],
+        )
         for i in range(0, len(q_ids), step)
     ]
     width = max(p[0].shape[1] for p in parts)
@@ -118,7 +126,7 @@ def _running_top_k(q_ids, q_mat, blocks, k, decimals, exclude_self):
     )
 
 
-def _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self):
+def _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self, excluded=None):
     best_ids = best_scores = None
     for block in blocks:
         c_ids, c_mat = block
@@ -127,6 +135,9 @@ def _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self):
         scores = q_mat @ c_mat.T
         if exclude_self:
             scores[q_ids[:, None] == c_ids[None, :]] = -np.inf
+        for row, ids in enumerate(excluded if excluded is not None else []):
+            if ids is not None and len(ids):
+                scores[row, np.isin(c_ids, ids)] = -np.inf
         pick = _select(scores, c_ids, k, decimals)
         new_ids = c_ids[pick]
         new_scores = np.take_along_axis(scores, pick, axis=1)
@@ -186,8 +197,9 @@ def swept_top_k(
     """The best ``k`` of all candidates per query, found in ``sweeps`` sweeps.
 
     ``load`` turns one sweep's candidates into the block that is broadcast, and
-    ``score(ids, vectors, block)`` gives the best candidate ids and scores in it
-    for a batch of queries.
+    ``score(ids, vectors, block, excluded)`` gives the best candidate ids and
+    scores in it for a batch of queries; ``excluded`` is their column of that
+    name, or None.
     """
     spark = queries.sparkSession
     parts = [candidates]
@@ -198,8 +210,9 @@ def swept_top_k(
         schema = StructType([*candidates.schema.fields, StructField("sweep", IntegerType())])
         split = spark.read.schema(schema).parquet(folder)
         parts = [split.filter(F.col("sweep") == i).drop("sweep") for i in range(sweeps)]
-    features = queries.schema["features"].dataType.simpleString()
-    running = f"id long, features {features}, best_ids array<long>, best_scores array<double>"
+    columns = queries.columns
+    best = [StructField("best_ids", ArrayType(LongType())), StructField("best_scores", ArrayType(DoubleType()))]
+    running = StructType([*queries.schema.fields, *best])
 
     def sweep(block, last: bool):
         def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,7 +220,7 @@ def swept_top_k(
                 if len(pdf) == 0:
                     continue
                 ids = pdf["id"].to_numpy(dtype=np.int64)
-                best_ids, best_scores = score(ids, stack_vectors(pdf["features"]), block.value)
+                best_ids, best_scores = score(ids, stack_vectors(pdf["features"]), block.value, pdf.get("excluded"))
                 if "best_ids" in pdf:
                     best_ids = np.hstack([np.stack(pdf["best_ids"]).astype(np.int64), best_ids])
                     best_scores = np.hstack([np.stack(pdf["best_scores"]).astype(np.float64), best_scores])
@@ -217,7 +230,7 @@ def swept_top_k(
                 if last:
                     yield result_frame(ids, best_ids, best_scores)
                 else:
-                    yield pdf[["id", "features"]].assign(best_ids=list(best_ids), best_scores=list(best_scores))
+                    yield pdf[columns].assign(best_ids=list(best_ids), best_scores=list(best_scores))
 
         return scored
 
@@ -236,6 +249,7 @@ def top_k_scores(
     k: int = 10,
     cosine: bool = False,
     exclude_self: bool = False,
+    excluded: DataFrame | None = None,
     id_col: str = "id",
     features_col: str = "features",
     block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -247,17 +261,22 @@ def top_k_scores(
     Returns ``query_id, rank, candidate_id, score`` with ``score`` the exact
     (unrounded) dot product or cosine in double.  With ``cosine`` all-zero
     vectors are dropped from both sides; with ``exclude_self`` a candidate is
-    never its own query's result.  Candidate ids must be unique.
+    never its own query's result.  ``excluded`` lists further pairs ``(id,
+    candidate_id)`` that are left out; repeats are fine.  Candidate ids must be
+    unique.
     """
     q = vectors_to_score(queries, id_col, features_col, cosine)
     c = vectors_to_score(candidates, id_col, features_col, cosine)
+    if excluded is not None:
+        q = q.join(excluded.groupBy("id").agg(F.collect_set("candidate_id").alias("excluded")), "id", "left")
     sweeps = sweep_count(c, sweep_bytes)
     if not sweeps:
         return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
 
-    def score(q_ids, q_mat, block):
+    def score(q_ids, q_mat, block, excluded):
         c_ids, c_mat = block
+        vectors = normalise_rows(q_mat) if cosine else q_mat
         blocks = [(c_ids[i : i + block_rows], c_mat[i : i + block_rows]) for i in range(0, len(c_ids), block_rows)]
-        return _running_top_k(q_ids, normalise_rows(q_mat) if cosine else q_mat, blocks, k, decimals, exclude_self)
+        return _running_top_k(q_ids, vectors, blocks, k, decimals, exclude_self, excluded)
 
     return swept_top_k(q, c, sweeps, lambda part: _collect_block(part, cosine), score, k, decimals)

@@ -32,14 +32,14 @@ def leaderboard_order() -> list[Column]:
 
 def product_cards(meta: DataFrame) -> DataFrame:
     """Key, title, average rating and main image URL of every record."""
-    return catalog_records(meta).select(
-        "parent_asin", "title", "average_rating", cf.first_image_url().alias("image")
+    return catalog_records(
+        meta.select("parent_asin", "title", "average_rating", cf.first_image_url().alias("image"))
     )
 
 
 def product_details(meta: DataFrame) -> DataFrame:
     """The detail fields of the product page for every record."""
-    return catalog_records(meta).select(
+    return catalog_records(meta.select(
         "parent_asin",
         cf.first_image_url().alias("image"),
         cf.joined_categories().alias("categories"),
@@ -50,13 +50,13 @@ def product_details(meta: DataFrame) -> DataFrame:
         "average_rating",
         "rating_number",
         cf.display_price().alias("price"),
-    )
+    ))
 
 
 def numeric_prices(meta: DataFrame) -> DataFrame:
     """Price text next to its numeric value (null when not a plain number)."""
-    return catalog_records(meta).select(
-        "parent_asin", F.col("price").alias("price_text"), cf.numeric_price().alias("price")
+    return catalog_records(
+        meta.select("parent_asin", F.col("price").alias("price_text"), cf.numeric_price().alias("price"))
     )
 
 
@@ -144,13 +144,16 @@ def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def pack_metadata(
-    meta: DataFrame, key: str = "parent_asin", numeric: tuple[str, ...] = ("price",)
+    meta: DataFrame, key: str = "parent_asin", numeric: tuple[str, ...] = ("price",), text_copies: bool = False
 ) -> DataFrame:
     """Pack every non-key column into one ``metadata`` struct.
 
     ``numeric`` columns are coerced from text to double (non-numbers become
-    null); other columns, text included, keep their type.
+    null); other columns, text included, keep their type.  With ``text_copies``
+    the struct also holds a text copy ``<c>_str`` of every non-text column.
     """
+    if text_copies:
+        meta = stringify(meta)
     fields = []
     for f in meta.schema.fields:
         if f.name == key:

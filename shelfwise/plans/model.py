@@ -6,6 +6,11 @@ A saved model is two tables, ``user_factors`` and ``item_factors``, each
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,7 @@ from shelfwise.operators.interactions import build_interactions
 from shelfwise.operators.joins import DERIVED_SALT_BUCKETS, skew_aware_join
 from shelfwise.operators.metrics import rmse
 from shelfwise.operators.ranking import nest_ranked
-from shelfwise.operators.topk import top_k_scores
+from shelfwise.operators.topk import stack_vectors, top_k_scores
 from shelfwise.sources.schemas import FACTORS, PRODUCTS, USERS
 from shelfwise.sources.tables import Tables, read_table, write_table
 from shelfwise.workspace import new_run_dir
@@ -40,6 +45,81 @@ def user_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K)
     )
 
 
+def user_top_k_unrated(
+    user_factors: DataFrame, item_factors: DataFrame, reviewed: DataFrame, k: int = TOP_K
+) -> DataFrame:
+    """As ``user_top_k`` without the products each user reviewed, given as
+    ``(num_id, num_product)``; lists stay full however many those are."""
+    pairs = reviewed.select(F.col("num_id").alias("id"), F.col("num_product").alias("candidate_id"))
+    return top_k_scores(user_factors, item_factors, k=k, excluded=pairs).select(
+        F.col("query_id").alias("num_id"),
+        "rank",
+        F.col("candidate_id").alias("num_product"),
+        F.col("score").alias("rating"),
+    )
+
+
+def fold_in_users(ratings: DataFrame, item_factors: DataFrame, reg_param: float = 0.1) -> DataFrame:
+    """Vectors ``(id, features)`` for users unknown to a model, from their ratings.
+
+    Each minimises the squared error over the user's rated items plus
+    ``reg_param`` times their number times its squared length, with the item
+    vectors as they are.  Users without a rated item that has a vector get none.
+    Every task sums up its own ratings first, so a user with very many of them
+    doesn't gather in one task.
+    """
+    items = item_factors.select(F.col("id").alias("num_product"), "features")
+    rated = skew_aware_join(
+        ratings.filter(F.col("rating").isNotNull()), items, "num_product", salt_buckets=DERIVED_SALT_BUCKETS
+    )
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for user, own in pdf.groupby("num_id"):
+                v = stack_vectors(own["features"])
+                system = np.vstack([v.T @ v, own["rating"].to_numpy(dtype=np.float64) @ v])
+                yield pd.DataFrame({"id": [user], "n": [len(own)], "system": [system.ravel()]})
+
+    def solve(parts: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum(list(parts["system"]), axis=0)
+        dim = math.isqrt(len(total))  # dim * dim sums of products and dim of ratings
+        total = total.reshape(dim + 1, dim)
+        vector = np.linalg.solve(total[:dim] + reg_param * parts["n"].sum() * np.eye(dim), total[dim])
+        return pd.DataFrame({"id": parts["id"].head(1), "features": [vector]})
+
+    partial = rated.select("num_id", "rating", "features").mapInPandas(sums, "id long, n long, system array<double>")
+    return partial.groupBy("id").applyInPandas(solve, "id long, features array<double>")
+
+
+def new_user_recommendations(
+    users: DataFrame, user_factors: DataFrame, item_factors: DataFrame, interactions: DataFrame, k: int = TOP_K
+) -> DataFrame:
+    """Ten products for every registered user who has rated some but has no vector yet."""
+    new = users.join(user_factors.select(F.col("id").alias("num")), "num", "left_anti").select(
+        F.col("num").alias("num_id"), "user_id"
+    )
+    vectors = fold_in_users(interactions.join(new, "num_id", "left_semi"), item_factors)
+    return user_top_k(vectors, item_factors, k).join(new, "num_id").select(
+        "num_id", "rank", "num_product", "rating", "user_id"
+    )
+
+
+def add_new_user_recommendations(
+    spark: SparkSession, tables_dir: str, recommendations_path: str
+) -> DataFrame:
+    """Append the lists of new users to the table of flat recommendations, whose
+    other rows stay as they are.  Users already in it are left out, so the job
+    can run again.  Returns the rows that it added."""
+    t = Tables(spark, tables_dir)
+    known = spark.read.parquet(recommendations_path).select(F.col("num_id").alias("num")).distinct()
+    users = t.users().join(known, "num", "left_anti")
+    added = new_run_dir(spark, "new_user_recommendations")
+    new_user_recommendations(users, t.user_factors(), t.item_factors(), _interactions(t)).write.parquet(f"{added}/rows")
+    rows = spark.read.parquet(f"{added}/rows")
+    rows.write.mode("append").parquet(recommendations_path)
+    return rows
+
+
 def registered_user_vectors(user_factors: DataFrame, users: DataFrame) -> DataFrame:
     """User vectors whose id is a registered user's ``num``."""
     return user_factors.join(users.select(F.col("num").alias("id")), "id", "left_semi")
@@ -236,3 +316,19 @@ def approx_user_top10_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 def approx_similar_products_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return approx_similar_neighbours(t.item_factors())
+
+
+def user_top10_unrated_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    reviewed = build_interactions(t.reviews(), t.users(), t.products(), drop_null_ratings=False)
+    return user_top_k_unrated(t.user_factors(), t.item_factors(), reviewed)
+
+
+def recommend_to_new_users_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the saved model's lists, then add those of the new users."""
+    t = Tables(spark, tables_dir)
+    path = new_run_dir(spark, "recommend_to_new_users") + "/user_recommendations"
+    top = user_top_k(registered_user_vectors(t.user_factors(), t.users()), t.item_factors())
+    keys = t.users().select(F.col("num").alias("num_id"), "user_id")
+    write_table(top.join(keys, "num_id"), path)
+    return add_new_user_recommendations(spark, tables_dir, path)

@@ -7,7 +7,7 @@ ships its raw rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.hashing import row_fingerprint
@@ -93,6 +93,32 @@ def stored_vs_review_ratings(meta: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def product_rating_drift(meta: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per product and month with reviews, the running mean of all its stars so
+    far next to the stored catalog average.
+
+    Months are UTC.  Reviews without a time belong to no month.  Only monthly
+    sums reach the running window, so a hot product costs it a row per month.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("reviewed_at") / F.lit(86_400_000_000)).cast("int"))
+    valid = reviews.filter(F.col("parent_asin").isNotNull() & valid_rating() & F.col("reviewed_at").isNotNull())
+    monthly = (
+        valid.select("parent_asin", "rating", F.trunc(day, "month").alias("month"), row_fingerprint(reviews).alias("_fp"))
+        .dropDuplicates(["parent_asin", "month", "_fp"])
+        .groupBy("parent_asin", "month")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    )
+    so_far = Window.partitionBy("parent_asin").orderBy("month")
+    running = monthly.select(
+        "parent_asin",
+        "month",
+        F.sum("n").over(so_far).alias("review_count"),
+        (F.sum("stars").over(so_far) / F.sum("n").over(so_far)).alias("running_mean"),
+    )
+    records = catalog_records(meta.select("parent_asin", "average_rating"))
+    return running.join(records, "parent_asin").withColumn("gap", F.col("average_rating") - F.col("running_mean"))
+
+
 def repeat_reviews(reviews: DataFrame) -> DataFrame:
     """User and product pairs with more than one review row.
 
@@ -135,3 +161,8 @@ def stored_vs_review_ratings_from_tables(spark: SparkSession, tables_dir: str) -
 
 def repeat_reviews_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_reviews(Tables(spark, tables_dir).reviews())
+
+
+def product_rating_drift_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return product_rating_drift(t.product_meta(), t.reviews())
