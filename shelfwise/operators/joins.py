@@ -50,7 +50,7 @@ def lookup(table: DataFrame, keys: DataFrame, on: str | list[str], columns: list
 # A key is hot when it has at least this many fact rows: more than one task
 # should have to join on its own.
 DEFAULT_HOT_ROWS = 5_000_000
-# At most this many hot keys are split off (their dictionary rows are broadcast).
+# So many hot keys are split off at most (their dictionary rows are broadcast).
 MAX_HOT_KEYS = 10_000
 # Salt values per key when joining derived facts to a large dictionary.
 DERIVED_SALT_BUCKETS = 16
@@ -58,9 +58,14 @@ DERIVED_SALT_BUCKETS = 16
 
 def hot_keys(facts: DataFrame, on: str, hot_rows: int, max_hot_keys: int = MAX_HOT_KEYS) -> list:
     """Non-null keys with at least ``hot_rows`` rows, from one key-only pass
-    that Spark pre-aggregates map-side."""
+    that Spark pre-aggregates map-side.
+
+    On very large tables a key must also hold more than one part in
+    ``max_hot_keys`` of all rows, so there can't be more keys than that.
+    """
+    hot_rows = max(hot_rows, facts.count() // max_hot_keys + 1)
     counts = facts.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    found = counts.filter((F.col("_n") >= hot_rows) & F.col(on).isNotNull()).select(on).limit(max_hot_keys)
+    found = counts.filter((F.col("_n") >= hot_rows) & F.col(on).isNotNull()).select(on)
     return [r[on] for r in found.collect()]
 
 
@@ -80,6 +85,14 @@ def join_derived_dictionary(
     return salted_join(facts, dictionary, on, how, DERIVED_SALT_BUCKETS)
 
 
+def left_join(facts: DataFrame, other: DataFrame, on: str) -> DataFrame:
+    """A left join in which rows without a key, which match nothing, stay where
+    they are instead of meeting in one task."""
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema.fields if f.name != on]
+    found = facts.filter(F.col(on).isNotNull()).join(other, on, "left")
+    return found.unionByName(facts.filter(F.col(on).isNull()).select("*", *missing))
+
+
 def salted_join(facts: DataFrame, dictionary: DataFrame, on: str, how: str, buckets: int) -> DataFrame:
     """Equi-join with every key split over ``buckets`` salt values.
 
@@ -127,11 +140,12 @@ def skew_aware_join(
         return salted_join(facts, dictionary, on, how, salt_buckets)
     keys = hot if hot is not None else hot_keys(facts, on, hot_rows, max_hot_keys)
     if not keys:
-        return facts.join(dictionary, on, how)
+        return left_join(facts, dictionary, on) if how == "left" else facts.join(dictionary, on, how)
     is_hot = F.col(on).isin(keys)
     hot_dict = F.broadcast(dictionary.filter(is_hot))
     hot_part = facts.filter(is_hot).join(hot_dict, on, how)
-    cold_part = facts.filter(~is_hot | F.col(on).isNull()).join(dictionary.filter(~is_hot), on, how)
+    cold, rest = facts.filter(~is_hot | F.col(on).isNull()), dictionary.filter(~is_hot)
+    cold_part = left_join(cold, rest, on) if how == "left" else cold.join(rest, on, how)
     return hot_part.unionByName(cold_part)
 
 

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import non_empty
 from shelfwise.functions.vectors import is_zero_vector
-from shelfwise.operators.joins import join_dictionaries, skew_aware_join
+from shelfwise.operators.joins import skew_aware_join
 from shelfwise.sources.tables import Tables
 
 
-def _flag(df: DataFrame, key: str, alias: str, flag: str) -> DataFrame:
-    """Dictionary keys with a marker column; the dictionary's keys are unique."""
-    return df.select(F.col(key).alias(alias), F.lit(True).alias(flag))
+def _unmatched_rows(facts: DataFrame, key: str, dictionary: DataFrame, has_key: Column) -> DataFrame:
+    """How many rows are ``without_key``, and whose key is ``unknown`` to the
+    dictionary.  Rows are counted per key first, so hot keys cost one row each."""
+    counted = facts.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    joined = counted.join(dictionary.withColumn("_known", F.lit(True)), key, "left")
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    return joined.agg(
+        rows(~has_key).alias("without_key"), rows(has_key & F.col("_known").isNull()).alias("unknown")
+    )
 
 
 def _missing_count(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
@@ -32,34 +43,18 @@ def dangling_references(
     item_factors: DataFrame,
 ) -> DataFrame:
     """Eleven checks, one row each: ``check_name`` and the count ``n``."""
-    r = reviews.select("user_id", "parent_asin", "asin")
-    r = join_dictionaries(
-        r,
-        [
-            (_flag(users, "user_id", "user_id", "_u"), "user_id", "left"),
-            (_flag(products, "parent_asin", "parent_asin", "_p"), "parent_asin", "left"),
-            (_flag(products, "parent_asin", "asin", "_v"), "asin", "left"),
-        ],
+    unknown_user = _unmatched_rows(reviews, "user_id", users.select("user_id"), non_empty(F.col("user_id")))
+    unknown_product, unknown_variant = (
+        _unmatched_rows(reviews, key, products.select(F.col("parent_asin").alias(key)), F.col(key).isNotNull())
+        for key in ("parent_asin", "asin")
     )
-    review_checks = r.agg(
-        F.count_if(~non_empty(F.col("user_id"))).alias("reviews_null_user"),
-        F.count_if(non_empty(F.col("user_id")) & F.col("_u").isNull()).alias("reviews_unknown_user"),
-        F.count_if(F.col("parent_asin").isNull()).alias("reviews_null_product"),
-        F.count_if(F.col("parent_asin").isNotNull() & F.col("_p").isNull()).alias(
-            "reviews_unknown_product"
-        ),
-        F.count_if(F.col("asin").isNotNull() & F.col("_v").isNull()).alias("reviews_unknown_variant"),
-    )
-    review_rows = review_checks.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("n"))
-                    for c in review_checks.columns
-                ]
-            )
-        ).alias("c")
-    ).select("c.check_name", "c.n")
+    review_rows = [
+        ("reviews_null_user", unknown_user, "without_key"),
+        ("reviews_unknown_user", unknown_user, "unknown"),
+        ("reviews_null_product", unknown_product, "without_key"),
+        ("reviews_unknown_product", unknown_product, "unknown"),
+        ("reviews_unknown_variant", unknown_variant, "unknown"),
+    ]
     key_checks = [
         ("products_without_meta", products, "parent_asin", meta, "parent_asin"),
         ("meta_without_product", meta, "parent_asin", products, "parent_asin"),
@@ -68,14 +63,11 @@ def dangling_references(
         ("user_vectors_without_user", user_factors, "id", users, "num"),
         ("item_vectors_without_product", item_factors, "id", products, "num"),
     ]
-    out = review_rows
-    for name, left, lk, right, rk in key_checks:
-        out = out.unionByName(
-            _missing_count(left, lk, right, rk).select(
-                F.lit(name).alias("check_name"), F.col("n").cast("long")
-            )
-        )
-    return out
+    counts = [(name, df.select(F.col(column).alias("n"))) for name, df, column in review_rows]
+    counts += [(name, _missing_count(*sides)) for name, *sides in key_checks]
+    return reduce(
+        DataFrame.unionByName, [df.select(F.lit(name).alias("check_name"), F.col("n").cast("long")) for name, df in counts]
+    )
 
 
 def cold_start_users(users: DataFrame, user_factors: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -192,3 +192,12 @@ def test_derived_dictionary_join_matches_plain_join(spark, monkeypatch):
         monkeypatch.setattr(joins, "broadcast_if_small", lambda df, *a, **k: real(df, 1))
         assert sorted(joins.join_derived_dictionary(facts, dictionary, source, "key", how).collect(), key=str) == want
         monkeypatch.undo()
+
+
+def test_left_join_keeps_rows_without_a_key(spark):
+    from shelfwise.operators.joins import left_join
+
+    facts = spark.createDataFrame([("a", 1), ("b", 2)] + [(None, i) for i in range(20)], "key string, v int")
+    other = spark.createDataFrame([("a", 1.5), (None, 2.5)], "key string, w double")
+    want = sorted(facts.join(other, "key", "left").collect(), key=str)
+    assert sorted(left_join(facts, other, "key").collect(), key=str) == want
