@@ -71,14 +71,25 @@ def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that a copy with a larger id replaces.
+    """``docs`` with one row of each group of equal texts, one with the largest id.
 
-    All columns stay as they are.  The documents to drop are found on narrow
-    rows, so the texts themselves aren't shuffled while those are few.
+    All columns stay as they are.  Of rows that repeat both id and text, as when a
+    file was delivered twice, any one stays.  The rows to drop are found on narrow
+    rows, so the only texts shuffled are those repeated under the id that stays,
+    while the others to drop are few.
     """
-    report = duplicate_report(docs, id_col, text_col)
-    dropped = report.filter(~F.col("kept")).select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"))
-    dropped = small_or_shuffled(stored(dropped.distinct(), "dropped_copies"))
-    digest = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
-    same = docs[id_col].eqNullSafe(dropped["_id"]) & (digest == dropped["_digest"])
-    return docs.join(dropped, same, "left_anti")
+    shared = duplicate_report(docs, id_col, text_col).filter("group_size > 1")
+    copies = shared.groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"), "kept").count()
+    copies = stored(copies.filter("NOT kept OR count > 1"), "dropped_copies")
+    repeated = stored(copies.filter("kept"), "repeated_rows")
+    docs_digest = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        keys = small_or_shuffled(keys)
+        return docs.join(keys, docs[id_col].eqNullSafe(keys["_id"]) & (docs_digest == keys["_digest"]), how)
+
+    others = joined(copies, "left_anti")
+    if repeated.isEmpty():
+        return others
+    once = joined(repeated, "left_semi").withColumn("_digest", docs_digest).dropDuplicates([id_col, "_digest"])
+    return others.union(once.drop("_digest"))

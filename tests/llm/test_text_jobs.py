@@ -139,6 +139,17 @@ def test_exact_duplicates_keep_the_largest_id(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i, r in found.items() if r["kept"])
 
 
+def test_one_row_stays_of_repeated_ids_and_texts(spark):
+    # Made-up rows, some of them delivered again with another source.
+    rows = [(1, "a", "x"), (2, "a", "x"), (2, "a", "y"), (2, "b", "x"), (3, "c", "x"), (3, "c", "x"), (4, "d", "x")]
+    rows += [(None, "e", "x"), (None, "e", "x"), (None, "a", "x"), (5, None, "x"), (5, "", "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = exact_dedup.without_duplicates(table)
+    assert kept.columns == table.columns
+    found = [(r["doc_id"], r["text"] or "") for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(2, "a"), (2, "b"), (3, "c"), (4, "d"), (None, "e"), (5, "")], key=str)
+
+
 def test_shards_have_equal_rows_and_the_mixture(docs):
     found = by_id(sharding.interleaved_shards(docs, 4))
     sources = {r["doc_id"]: r["source"] or "" for r in docs.collect()}
