@@ -146,11 +146,27 @@ def _postings(classes: DataFrame, least: int) -> DataFrame:
 
 
 def _full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """``(id, shingles, bitmap)`` of the documents with the given ids."""
+    """``(id, set, shingles, bitmap)`` of the documents with the given ids, where
+    ``set`` tells apart the sets of an id that has several texts.  Each set of an
+    id is there once, however many rows repeat it."""
     ids = stored(ids.distinct(), "near_ids")
     texts = docs.join(small_or_shuffled(ids), "id", "left_semi")
     schema = "id long, shingles array<long>, bitmap array<long>"
-    return stored(texts.mapInArrow(partial(_sets, words=words), schema), "near_sets")
+    sets = texts.mapInArrow(partial(_sets, words=words), schema).withColumn("set", F.xxhash64("shingles"))
+    sets = stored(sets, "near_sets")
+    # Mostly no row is repeated, and then the sets needn't be shuffled.
+    if sets.groupBy("id", "set").count().filter("count > 1").isEmpty():
+        return sets
+    return stored(sets.dropDuplicates(["id", "set"]), "near_sets")
+
+
+def _links_of_repeated_ids(signed: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(a, b)``: each id that has several sets, with the class of every one."""
+    rows = signed.filter("n_shingles > 0 AND id IS NOT NULL").select("id", "n_shingles", "set_1", "set_2")
+    several = rows.groupBy("id").agg(F.min("set_1").alias("low"), F.max("set_1").alias("high")).filter("low < high")
+    several = small_or_shuffled(stored(several.select("id"), "repeated_ids"))
+    own = rows.join(several, "id", "left_semi").join(groups, ["n_shingles", "set_1", "set_2"])
+    return own.select(F.col("id").alias("a"), F.col("class").alias("b"))
 
 
 def _near_pairs(pairs: DataFrame, classes: DataFrame, least: int) -> DataFrame:
@@ -175,19 +191,19 @@ def _confirmed(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(token, id, n, rest, bitmap)``: each class under the rarest shingles of its full
+    """``(token, id, set, n, rest, bitmap)``: each class under the rarest shingles of its full
     set of ``n``, as many as make it meet every partner.  ``rest`` is how many
     shingles come from this one on, which bounds what a pair that first meets
     here can share."""
-    each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
+    each = sets.select("id", "set", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
     shared = each.groupBy("token").agg(F.count(F.lit(1)).alias("of")).filter("of > 1")
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("of", F.lit(1)), "token"))
+    rank = F.row_number().over(Window.partitionBy("id", "set").orderBy(F.coalesce("of", F.lit(1)), "token"))
     placed = each.join(shared, "token", "left").withColumn("rest", F.col("n") - rank + 1)
     lists = placed.filter(F.col("of").isNotNull() & (F.col("rest") * 100 >= F.col("n") * percent))
     least = lists.groupBy("token").agg(F.min("n").alias("least"))
     possible = F.col("rest") * (100 + percent) >= (F.col("n") + F.col("least")) * percent
-    lists = lists.join(least, "token").filter(possible).select("token", "id", "n", "rest")
-    return lists.join(sets.select("id", "bitmap"), "id")
+    lists = lists.join(least, "token").filter(possible).select("token", "id", "set", "n", "rest")
+    return lists.join(sets.select("id", "set", "bitmap"), ["id", "set"])
 
 
 def _can_be_near(percent: int) -> Column:
@@ -237,7 +253,7 @@ def near_duplicates(
         signed.filter("n_shingles > 0 AND id IS NOT NULL").groupBy(*same_set).agg(F.min("id").alias("class")), "classes"
     )
     firsts = groups.select(F.col("class").alias("id"), *same_set)
-    classes = signed.join(firsts, ["id", *same_set], "left_semi").select("id", "lows")
+    classes = signed.join(firsts, ["id", *same_set], "left_semi").dropDuplicates(["id", *same_set]).select("id", "lows")
     lists = stored(_postings(classes, least), "postings")
 
     first = lists.groupBy("token").agg(F.min("id").alias("a"))
@@ -246,7 +262,8 @@ def near_duplicates(
     pairs = met.agg(F.count(F.lit(1)).alias("lists")).withColumn("rank", often).filter(F.col("rank") <= FIRST_PARTNERS)
     near = _near_pairs(pairs.select("a", "b"), classes, least)
     sets = _full_sets(near.select(F.explode(F.array("a", "b")).alias("id")), docs, words)
-    labels = connected_components(_confirmed(near, sets, percent))
+    own = _links_of_repeated_ids(signed, groups)
+    labels = connected_components(_confirmed(near, sets, percent).union(own))
 
     left = _open_lists(lists, labels)
     sets = _full_sets(left.select("id"), docs, words)
@@ -263,7 +280,7 @@ def near_duplicates(
         links = _confirmed(stored(pairs.distinct(), "near_pairs"), sets, percent)
         labels = connected_components(links.union(labels.select(F.col("id").alias("a"), F.col("component").alias("b"))))
         # The chosen have now met all that they could be linked with in their list.
-        lists = lists.join(chosen.select("token", "id"), ["token", "id"], "left_anti").drop("component", "low")
+        lists = lists.join(chosen.select("token", "id", "set"), ["token", "id", "set"], "left_anti").drop("component", "low")
         lists = _open_lists(lists, labels)
         centres *= FANOUT
 

@@ -127,6 +127,24 @@ def test_near_duplicates_compare_members_of_lists_in_passes(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == components_of(sets, links)
 
 
+def test_near_duplicates_with_repeated_ids(spark, monkeypatch):
+    # Made-up texts.  Of two copies with their own last words one is stored twice;
+    # another id has two texts, each with a copy.  All is left to the later passes.
+    monkeypatch.setattr(near_dedup, "FIRST_PARTNERS", 0)
+    monkeypatch.setattr(near_dedup, "FANOUT", 1)
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 400, 100):
+        text, second = words(rng, 20), words(rng, 40)
+        rows += [(i + 50, f"{text} {words(rng, 2)}")] * 2 + [(i + 51, f"{text} {words(rng, 2)}")]
+        rows += [(i + 60, rows[-1][1]), (i + 60, second), (i + 61, f"{second} {words(rng, 1)}")]
+    sets = [(i, {tuple(t.split(" ")[k : k + 3]) for k in range(len(t.split(" ")) - 2)}) for i, t in rows]
+    links = [(a, b) for a, one in sets for b, other in sets if a < b and 100 * len(one & other) >= 80 * len(one | other)]
+    expected = components_of(dict(rows), links)
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=80)
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) == sorted((i, expected[i]) for i, _ in rows)
+
+
 def test_exact_duplicates_keep_the_largest_id(docs):
     texts = [text or "" for text in odd_texts()]
     found = by_id(exact_dedup.duplicate_report(docs))
