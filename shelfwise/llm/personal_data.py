@@ -95,8 +95,6 @@ def loose_spans(text: str, strict: list[tuple[str, int, int]]) -> list[tuple]:
     """Candidates apart from the strict spans, each with its labelers' votes."""
     found = []
     for kind, pattern in _LOOSE.items():
-        if kind == "email" and "at" not in text:
-            continue
         for match in pattern.finditer(text):
             start, end = match.span()
             if kind == "email":

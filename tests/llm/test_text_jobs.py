@@ -309,6 +309,13 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1005]["text"] == "please call <phone> or write to <email>"
 
 
+def test_loose_addresses_are_found_in_any_case():
+    # A made-up address.
+    text = "WRITE TO JANE [AT] EXAMPLE [DOT] ORG"
+    for written in (text, text.lower(), text.title()):
+        assert [span[:3] for span in personal_data.loose_spans(written, [])] == [("email", 9, 36)]
+
+
 def test_archives_give_back_every_page(spark):
     rng = random.Random(6)
     html = [None, "", "é\r\n\r\nWARC/1.1\r\n", words(rng, 3000)] + [f"<p>{words(rng, 50)}</p>" for _ in range(30)]
