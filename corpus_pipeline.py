@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import exact_dedup, near_dedup, packing, personal_data, store, toxicity
-from shelfwise.llm.queries import is_held_out, tokenizer_file
-
-# Documents that are more likely toxic than not are dropped.
-TOXIC = 0.5
+from shelfwise.llm.queries import TOXIC_SCORE, is_held_out, tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents whose text is toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~is_held_out())
-    return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, labels), TOXIC)
+    return toxicity.without_toxic(docs, toxicity.fit_toxicity(docs, labels), TOXIC_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ import os
 import zlib
 from hashlib import sha256
 
+import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
 
-from shelfwise.llm import personal_data, queries
+import corpus_pipeline
+from shelfwise.llm import personal_data, queries, toxicity
 
 LIBRARY_IDS = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
@@ -103,6 +105,18 @@ def test_toxicity_scores(spark, folder, texts):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores.values())
 
 
+def test_the_corpus_drops_all_that_is_marked_toxic(spark, folder, texts, monkeypatch):
+    # Made-up words, for a model that gives every text one score.
+    model = toxicity.fit_words(["zurkelbonk", "frumpwit"], ["table", "window"])
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda docs, labels: model)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for score, kept in ((0.2, len(texts)), (0.4, 0)):
+        monkeypatch.setattr(model, "slope", 0.0)
+        monkeypatch.setattr(model, "shift", np.log(score / (1 - score)))
+        assert np.allclose(model.probabilities(np.zeros(2)), score)
+        assert corpus_pipeline.drop_toxic(spark, docs, folder).count() == kept
+
+
 def test_fingerprints_and_near_duplicates(spark, folder, texts):
     prints = by_id(queries.document_fingerprints(spark, folder))
     groups = by_id(queries.near_duplicate_groups(spark, folder))
