@@ -8,6 +8,7 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 import tiktoken
@@ -29,6 +30,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPECIAL = "<|endoftext|>"
 # A space between white space, or at the end after some, belongs to a longer run.
 _SPACE_IN_RUN = re.compile(r" (?=\s|\Z)(?<=\s )")
+# White space as the split pattern has it.  It keeps a place to go back to for each
+# character of a run, so runs of this length are split off before.
+_WHITE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+LONG_RUN = 100_000
 
 
 class ByteLevelEncoder(dict):
@@ -46,10 +51,25 @@ class ByteLevelEncoder(dict):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
         self._special = array("I", [len(ranks)]).tobytes()
-        self._encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._encode, self._encode_run = (
+            tiktoken.Encoding("bytes", pat_str=split, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            for split in (SPLIT, _WHITE.pattern)
+        )
+
+    def plain_ids(self, text: str) -> array:
+        """The ids of ``text`` in which no special token is recognised."""
+        if len(text) < LONG_RUN:
+            return array("I", self._encode(text))
+        parts, begin = [], 0
+        for run in _WHITE.finditer(text):
+            if run.end() - run.start() >= LONG_RUN:
+                end = run.end() - (run.end() < len(text))  # the last one goes with the word behind it
+                parts += self._encode(text[begin : run.start()]), self._encode_run(text[run.start() : end])
+                begin = end
+        return array("I", chain(*parts, self._encode(text[begin:])))
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("I", self._encode(f" {word}")).tobytes()
+        ids = self.plain_ids(f" {word}").tobytes()
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -60,9 +80,9 @@ class ByteLevelEncoder(dict):
         if SPECIAL in text:
             return self._special.join(map(self.encode, text.split(SPECIAL)))
         if _SPACE_IN_RUN.search(text):
-            return array("I", self._encode(text)).tobytes()
+            return self.plain_ids(text).tobytes()
         first, *words = text.split(" ")
-        return array("I", self._encode(first)).tobytes() + b"".join(map(self.__getitem__, words))
+        return self.plain_ids(first).tobytes() + b"".join(map(self.__getitem__, words))
 
 
 class OpenSequences:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
+    alignment,
     exact_dedup,
     fingerprints,
+    host_rules,
     near_dedup,
     packing,
     personal_data,
@@ -115,3 +117,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archives(_table(spark, tables_dir, "pages"), folder)
     records = warc.read_archives(spark, folder, with_html=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    return alignment.alignment_report(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it and its source pass."""
+    return host_rules.judge_documents(_table(spark, tables_dir, "documents"))
