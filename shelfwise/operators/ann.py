@@ -1,97 +1,118 @@
-"""Approximate top-k by an inverted-file (IVF) index.
-
-Item vectors (unit-normalised for cosine search) are clustered with Spark
-ML's ``KMeans`` into about sqrt(n) lists.  For every list the index keeps its
-centroid c and radius r (the largest distance of a member from c), so
-q . x <= q . c + |q| r bounds every member's score.  Each query probes the
-lists with the highest bounds; how many is measured, on sampled queries whose
-exact best items are known.  Returned scores are exact for the pairs returned;
-only the candidate set is approximate.
-
-The driver holds the centroids and radii, which grow with the square root of
-the catalog.  The items stay distributed and go over the queries in sweeps of
-bounded size, as in the exact operator.  In each sweep every list is multiplied
-once with all the queries of a batch that probe it.
+"""Approximate top-k by an index that is built once and loaded afterwards.
+
+Item vectors (unit-normalised for cosine search) are clustered with Spark ML's
+``KMeans`` into about sqrt(n) lists, which become tiles on the shared folder (see
+``vector_tiles``).  A query reads only the tiles with the highest bounds of its
+scores; how many is measured when the index is built, on sampled queries whose
+exact best items are found too.  Returned scores are exact for the pairs
+returned; only the candidate set is approximate.
+
+An index lies under the checkpoint folder by a digest of its vectors and
+options, so the next call with the same vectors finds it, and one with other
+vectors doesn't.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators import topk
-from shelfwise.operators.topk import (
-    DECIMALS,
-    DEFAULT_SWEEP_BYTES,
+from shelfwise.operators.topk import vectors_to_score
+from shelfwise.operators.vector_tiles import (
     RESULT_SCHEMA,
-    normalise_rows,
-    order_best,
-    stack_vectors,
-    sweep_count,
-    swept_top_k,
-    top_k_scores,
-    vectors_to_score,
+    SEED,
+    TILE_SCHEMA,
+    Tiles,
+    best_in_tiles,
+    clustered,
+    query_vectors,
+    search_tiles,
+    tiles_from,
+    write_tiles,
 )
-from shelfwise.workspace import new_run_dir
+from shelfwise.workspace import checkpoint_root, new_run_dir
 
 # Share of the sampled queries' exact best items that the probed lists must hold.
 DEFAULT_RECALL = 0.97
 # Queries whose exact best items are found to choose how many lists to probe.
 SAMPLED_QUERIES = 500
-# The centroids are fitted to a sample of about this many vectors; all are indexed.
-FITTED_VECTORS = 1_000_000
-KMEANS_ITER = 20
-SEED = 42
-
-
-def _indexed(c: DataFrame, n: int, n_lists: int, cosine: bool, seed: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The candidates with their ``list``, and all lists' centroids and radii."""
-    vectors = c.withColumn("v", array_to_vector(F.col("features").cast("array<double>")))
-    if cosine:
-        vectors = Normalizer(inputCol="v", outputCol="unit").transform(vectors).drop("v").withColumnRenamed("unit", "v")
-    means = KMeans(k=n_lists, maxIter=KMEANS_ITER, seed=seed, featuresCol="v", predictionCol="list")
-    model = means.fit(vectors.sample(min(1.0, FITTED_VECTORS / n), seed=seed) if n > FITTED_VECTORS else vectors)
-    centres = np.array(model.clusterCenters())
-    folder = new_run_dir(c.sparkSession, "vector_lists")
-    model.transform(vectors).select("id", "features", "list").write.parquet(folder)
-    lists = c.sparkSession.read.parquet(folder)
-
-    def distances(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    tiles: Tiles
+    n_probe: int
+
+
+def _fewest_probes(queries: DataFrame, tiles: Tiles, k: int, exclude_self: bool, recall: float) -> int:
+    """The fewest tiles, in powers of two, whose lists hold a share ``recall`` of
+    the exact lists' entries or of entries as good."""
+    steps = [2**i for i in range(math.ceil(math.log2(len(tiles.files))))]
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read = tiles.reader()
         for pdf in batches:
             if len(pdf):
-                m = stack_vectors(pdf["features"])
-                away = (normalise_rows(m) if cosine else m) - centres[pdf["list"]]
-                yield pd.DataFrame({"list": pdf["list"], "away": np.linalg.norm(away, axis=1)})
-
-    radii = np.zeros(len(centres))
-    for row in lists.mapInPandas(distances, "list int, away double").groupBy("list").agg(F.max("away")).collect():
-        radii[row[0]] = row[1]
-    return lists, centres, radii
+                ids, vectors = query_vectors(pdf, tiles.cosine)
+                _, exact = best_in_tiles(ids, vectors, tiles, read, k, None, exclude_self)
+                for n_probe in steps:
+                    _, found = best_in_tiles(ids, vectors, tiles, read, k, None, exclude_self, n_probe=n_probe)
+                    hits = (np.isfinite(found) & (found >= exact.min(axis=1, keepdims=True) - 1e-9)).sum()
+                    yield pd.DataFrame({"n_probe": [n_probe], "hits": [hits], "of": [np.isfinite(exact).sum()]})
 
+    measured = queries.mapInPandas(measure, "n_probe int, hits long, of long").groupBy("n_probe").agg(F.sum("hits"), F.sum("of"))
+    enough = [n_probe for n_probe, hits, of in measured.collect() if hits >= recall * of]
+    return min(enough, default=len(tiles.files))
 
-def _list_order(q_mat: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """Per query, all lists by the highest score that a member can have."""
-    upper = q_mat @ centres.T + np.linalg.norm(q_mat, axis=1)[:, None] * radii[None, :]
-    return np.argsort(-upper, axis=1, kind="stable")
 
+def vector_index(
+    candidates: DataFrame,
+    queries: DataFrame,
+    k: int,
+    cosine: bool,
+    exclude_self: bool,
+    n_lists: int | None = None,
+    recall: float = DEFAULT_RECALL,
+    seed: int = SEED,
+) -> VectorIndex | None:
+    """The index of ``candidates`` (id, features): loaded, or else built and saved.
 
-def _probes_for(recall: float, exact: pd.DataFrame, cosine: bool, centres: np.ndarray, radii: np.ndarray) -> int:
-    """The fewest lists to probe that hold a share ``recall`` of the ``exact``
-    results, given with their query's ``features`` and their own ``list``."""
-    if exact.empty:
-        return len(centres)
-    q_mat = stack_vectors(exact["features"])
-    order = _list_order(normalise_rows(q_mat) if cosine else q_mat, centres, radii)
-    places = np.sort((order == exact["list"].to_numpy()[:, None]).argmax(axis=1))
-    return int(places[math.ceil(recall * len(places)) - 1]) + 1
+    ``queries`` are what it will be searched with; a sample of them sets how many
+    lists are probed.  Returns None without candidates.
+    """
+    spark = candidates.sparkSession
+    digest = F.sum(F.xxhash64("id", "features").cast("decimal(38,0)"))
+    n, content = candidates.agg(F.count(F.lit(1)), digest).first()
+    if not n:
+        return None
+    name = sha256(repr((n, content, k, cosine, exclude_self, n_lists, recall, seed)).encode()).hexdigest()
+    saved = f"{checkpoint_root(spark)}/shelfwise/vector_index/{name}"
+    schema = f"folder string, n_probe int, {TILE_SCHEMA}"
+    try:
+        rows = spark.read.schema(schema).parquet(f"{saved}/tiles")
+        about = rows.select("folder", "n_probe").first()
+        if about:
+            return VectorIndex(tiles_from(rows.drop("folder", "n_probe"), about.folder, cosine), about.n_probe)
+    except AnalysisException:
+        pass  # not built yet
+    lists = clustered(candidates, n, min(n, n_lists or round(math.sqrt(n))), cosine, seed)
+    tiles = write_tiles(lists, n, f"{saved}/{new_run_dir(spark, 'files').rpartition('/')[2]}", cosine)
+    sample = queries.orderBy(F.xxhash64("id", F.lit(seed))).limit(SAMPLED_QUERIES)
+    n_probe = _fewest_probes(sample, tiles, k, exclude_self, recall)
+    rows = [
+        (tiles.folder, n_probe, file, centre.tolist(), float(radius), float(longest))
+        for file, centre, radius, longest in zip(tiles.files, tiles.centres, tiles.radii, tiles.longest, strict=True)
+    ]
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("ignore").parquet(f"{saved}/tiles")
+    return VectorIndex(tiles, n_probe)
 
 
 def approx_top_k_scores(
@@ -103,55 +124,16 @@ def approx_top_k_scores(
     n_lists: int | None = None,
     n_probe: int | None = None,
     recall: float = DEFAULT_RECALL,
-    sweep_bytes: int = DEFAULT_SWEEP_BYTES,
     seed: int = SEED,
-    decimals: int = DECIMALS,
 ) -> DataFrame:
-    """Approximate ``top_k_scores``: same output columns and ordering rules.
+    """Approximate ``top_k_scores``: same output columns, ranked by the score itself.
 
     Each query probes ``n_probe`` lists, or else as many as held a share
     ``recall`` of the exact results of ``SAMPLED_QUERIES`` queries.
     """
     q = vectors_to_score(queries, "id", "features", cosine)
     c = vectors_to_score(candidates, "id", "features", cosine)
-    n, sweeps = c.count(), sweep_count(c, sweep_bytes)
-    if not n:
+    index = vector_index(c, q, k, cosine, exclude_self, n_lists, recall, seed)
+    if index is None:
         return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    lists, centres, radii = _indexed(c, n, min(n, n_lists or round(math.sqrt(n))), cosine, seed)
-    if not n_probe:
-        sample = q.orderBy(F.xxhash64("id", F.lit(seed))).limit(SAMPLED_QUERIES)
-        best = top_k_scores(sample, c, k, cosine, exclude_self, sweep_bytes=sweep_bytes)
-        known = best.join(lists.select(F.col("id").alias("candidate_id"), "list"), "candidate_id")
-        known = known.join(sample.withColumnRenamed("id", "query_id"), "query_id").select("features", "list")
-        n_probe = _probes_for(recall, known.toPandas(), cosine, centres, radii)
-
-    def load(part: DataFrame):
-        pdf = part.toPandas().sort_values(["list", "id"])
-        mat = stack_vectors(pdf["features"])
-        starts = np.searchsorted(pdf["list"].to_numpy(), np.arange(len(centres) + 1))
-        return pdf["id"].to_numpy(dtype=np.int64), normalise_rows(mat) if cosine else mat, starts
-
-    def score(q_ids, q_mat, block, _excluded):
-        c_ids, c_mat, starts = block
-        if cosine:
-            q_mat = normalise_rows(q_mat)
-        probed = np.zeros((len(q_ids), len(centres)), dtype=bool)
-        np.put_along_axis(probed, _list_order(q_mat, centres, radii)[:, :n_probe], True, axis=1)
-        best_ids = np.full((len(q_ids), k), -1, dtype=np.int64)
-        best_scores = np.full((len(q_ids), k), -np.inf)
-        for number, (lo, hi) in enumerate(zip(starts, starts[1:])):
-            probing = np.flatnonzero(probed[:, number]) if lo < hi else []
-            step = max(1, topk.MAX_SCORE_CELLS // max(1, hi - lo))
-            for first in range(0, len(probing), step):
-                rows = probing[first : first + step]
-                scores = q_mat[rows] @ c_mat[lo:hi].T
-                if exclude_self:
-                    scores[q_ids[rows][:, None] == c_ids[lo:hi][None, :]] = -np.inf
-                all_ids = np.hstack([best_ids[rows], np.broadcast_to(c_ids[lo:hi], scores.shape)])
-                all_scores = np.hstack([best_scores[rows], scores])
-                keep = order_best(all_ids, all_scores, k, decimals)
-                best_ids[rows] = np.take_along_axis(all_ids, keep, axis=1)
-                best_scores[rows] = np.take_along_axis(all_scores, keep, axis=1)
-        return best_ids, best_scores
-
-    return swept_top_k(q, lists, sweeps, load, score, k, decimals)
+    return search_tiles(q, index.tiles, k, exclude_self, None, n_probe or index.n_probe)

@@ -2,17 +2,9 @@
 
 Used for the saved model's personal recommendations (dot product of a user
 vector with every item vector) and for similar products (cosine of an item
-vector with every other item vector).  Both are all-pairs problems, so the
-design goal is to keep the pairs out of Spark rows:
-
-* Candidates go over the queries in sweeps.  Each sweep broadcasts at most
-  ``sweep_bytes`` of packed candidate vectors, and every task scores its own
-  batches of query vectors against them with NumPy matrix products, keeping a
-  running top k.  Only k entries per query ever leave a task, and neither
-  queries nor candidates are copied or shuffled per block.
-* A catalog that fits one sweep is read where it lies.  A larger one is written
-  once, split by sweep, so each candidate is read once however many sweeps it
-  takes; the running top k is written between them.
+vector with every other item vector).  The candidates go into tiles on the
+shared folder, which bound their scores, and every task reads only the tiles
+that can hold an entry of its queries' lists (see ``vector_tiles``).
 
 Ordering is the score rounded to ``decimals`` places, descending, then the
 candidate id ascending, so equal scores rank the same on every engine.
@@ -21,153 +13,21 @@ candidate id ascending, so equal scores rank the same on every engine.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from shelfwise.functions.vectors import is_zero_vector
+from shelfwise.operators.vector_tiles import (
+    DECIMALS,
+    RESULT_SCHEMA,
+    TILE_ROWS,
+    clustered,
+    search_tiles,
+    write_tiles,
+)
 from shelfwise.workspace import new_run_dir
 
-DEFAULT_BLOCK_ROWS = 20_000
-# Packed candidate vectors that a sweep sends to every task.
-DEFAULT_SWEEP_BYTES = 128 << 20
-DECIMALS = 6
-
-RESULT_SCHEMA = "query_id long, rank int, candidate_id long, score double"
-
-
-def stack_vectors(features: pd.Series) -> np.ndarray:
-    if len(features) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in features])
-
-
-def normalise_rows(m: np.ndarray) -> np.ndarray:
-    if m.size == 0:
-        return m
-    norms = np.linalg.norm(m, axis=1, keepdims=True)
-    return m / norms
-
-
-def order_best(ids: np.ndarray, scores: np.ndarray, k: int, decimals: int):
-    """Row-wise positions of the k best entries, best first.
-
-    Entries are first put in ascending id order; a stable sort on the
-    descending rounded score then breaks ties by the smaller id.
-    """
-    by_id = np.argsort(ids, axis=1, kind="stable")
-    rounded = np.round(np.take_along_axis(scores, by_id, axis=1), decimals)
-    by_score = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
-    return np.take_along_axis(by_id, by_score, axis=1)
-
-
-def _select(scores: np.ndarray, ids: np.ndarray, k: int, decimals: int) -> np.ndarray:
-    """Per row, the column positions of the k best (rounded score desc, id asc).
-
-    ``ids`` is the ascending candidate id of every column.  A partial
-    selection narrows each row to k columns; rows whose k-th score is tied
-    beyond the cut are ranked over all their columns instead.
-    """
-    rows, cols = scores.shape
-    kk = min(k, cols)
-    if kk == 0 or rows == 0:
-        return np.zeros((rows, kk), dtype=np.int64)
-    if cols <= 4 * kk:
-        return order_best(np.tile(ids, (rows, 1)), scores, kk, decimals)
-    rounded = np.round(scores, decimals)
-    part = np.sort(np.argpartition(-rounded, kk - 1, axis=1)[:, :kk], axis=1)
-    vals = np.take_along_axis(rounded, part, axis=1)
-    out = np.take_along_axis(part, np.argsort(-vals, axis=1, kind="stable"), axis=1)
-    kth = vals.min(axis=1)
-    tied = np.flatnonzero((rounded >= kth[:, None]).sum(axis=1) > kk)
-    for r in tied:
-        out[r] = np.argsort(-rounded[r], kind="stable")[:kk]
-    return out
-
-
-# Largest score matrix (queries x candidates) a task builds at once: 8M doubles, 64 MB.
-MAX_SCORE_CELLS = 8_000_000
-
-
-def _running_top_k(q_ids, q_mat, blocks, k, decimals, exclude_self, excluded=None):
-    """Score a batch of queries against every block, keeping the best k.
-
-    The batch is cut into slices so that no score matrix exceeds
-    ``MAX_SCORE_CELLS`` entries, whatever the block and batch sizes.
-    """
-    widest = max((len(b[0]) for b in blocks), default=1)
-    step = max(1, MAX_SCORE_CELLS // max(1, widest))
-    if len(q_ids) <= step:
-        return _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self, excluded)
-    parts = [
-        _running_top_k_slice(
-            q_ids[i : i + step],
-            q_mat[i : i + step],
-            blocks,
-            k,
-            decimals,
-            exclude_self,
-            None if excluded is None else excluded[i : i + step],
-        )
-        for i in range(0, len(q_ids), step)
-    ]
-    width = max(p[0].shape[1] for p in parts)
-
-    def pad(a, fill):
-        return np.hstack([a, np.full((a.shape[0], width - a.shape[1]), fill, dtype=a.dtype)])
-
-    return (
-        np.vstack([pad(p[0], -1) for p in parts]),
-        np.vstack([pad(p[1], -np.inf) for p in parts]),
-    )
-
-
-def _running_top_k_slice(q_ids, q_mat, blocks, k, decimals, exclude_self, excluded=None):
-    best_ids = best_scores = None
-    for block in blocks:
-        c_ids, c_mat = block
-        if len(c_ids) == 0:
-            continue
-        scores = q_mat @ c_mat.T
-        if exclude_self:
-            scores[q_ids[:, None] == c_ids[None, :]] = -np.inf
-        for row, ids in enumerate(excluded if excluded is not None else []):
-            if ids is not None and len(ids):
-                scores[row, np.isin(c_ids, ids)] = -np.inf
-        pick = _select(scores, c_ids, k, decimals)
-        new_ids = c_ids[pick]
-        new_scores = np.take_along_axis(scores, pick, axis=1)
-        if best_ids is None:
-            best_ids, best_scores = new_ids, new_scores
-            continue
-        all_ids = np.concatenate([best_ids, new_ids], axis=1)
-        all_scores = np.concatenate([best_scores, new_scores], axis=1)
-        keep = order_best(all_ids, all_scores, k, decimals)
-        best_ids = np.take_along_axis(all_ids, keep, axis=1)
-        best_scores = np.take_along_axis(all_scores, keep, axis=1)
-    if best_ids is None:
-        return np.zeros((len(q_ids), 0), dtype=np.int64), np.zeros((len(q_ids), 0))
-    return best_ids, best_scores
-
-
-def result_frame(q_ids, best_ids, best_scores) -> pd.DataFrame:
-    n, kk = best_ids.shape
-    valid = np.isfinite(best_scores)
-    rank = np.tile(np.arange(1, kk + 1, dtype=np.int32), (n, 1))
-    qid = np.repeat(q_ids, kk).reshape(n, kk)
-    return pd.DataFrame(
-        {
-            "query_id": qid[valid].astype(np.int64),
-            "rank": rank[valid],
-            "candidate_id": best_ids[valid].astype(np.int64),
-            "score": best_scores[valid],
-        }
-    )
-
 
 def vectors_to_score(df: DataFrame, id_col: str, features_col: str, cosine: bool) -> DataFrame:
     out = df.select(F.col(id_col).cast("long").alias("id"), F.col(features_col).alias("features"))
@@ -176,73 +36,6 @@ def vectors_to_score(df: DataFrame, id_col: str, features_col: str, cosine: bool
     return out
 
 
-def _collect_block(block: DataFrame, cosine: bool):
-    """One sweep's candidates as (ids ascending, matrix), ordered after collection."""
-    pdf = block.toPandas()
-    order = np.argsort(pdf["id"].to_numpy(dtype=np.int64), kind="stable")
-    ids = pdf["id"].to_numpy(dtype=np.int64)[order]
-    mat = stack_vectors(pdf["features"])[order] if len(pdf) else stack_vectors(pdf["features"])
-    return ids, (normalise_rows(mat) if cosine else mat)
-
-
-def sweep_count(candidates: DataFrame, sweep_bytes: int) -> int:
-    """Sweeps that keep each one's vectors within ``sweep_bytes``; 0 without candidates."""
-    stats = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("d")).first()
-    return math.ceil(stats["n"] * max(stats["d"] or 0, 1) * 8 / sweep_bytes)
-
-
-def swept_top_k(
-    queries: DataFrame, candidates: DataFrame, sweeps: int, load: Callable, score: Callable, k: int, decimals: int
-) -> DataFrame:
-    """The best ``k`` of all candidates per query, found in ``sweeps`` sweeps.
-
-    ``load`` turns one sweep's candidates into the block that is broadcast, and
-    ``score(ids, vectors, block, excluded)`` gives the best candidate ids and
-    scores in it for a batch of queries; ``excluded`` is their column of that
-    name, or None.
-    """
-    spark = queries.sparkSession
-    parts = [candidates]
-    if sweeps > 1:
-        folder = new_run_dir(spark, "candidates")
-        split = candidates.withColumn("sweep", F.pmod(F.xxhash64("id"), F.lit(sweeps)).cast("int"))
-        split.repartition(sweeps, "sweep").write.partitionBy("sweep").parquet(folder)
-        schema = StructType([*candidates.schema.fields, StructField("sweep", IntegerType())])
-        split = spark.read.schema(schema).parquet(folder)
-        parts = [split.filter(F.col("sweep") == i).drop("sweep") for i in range(sweeps)]
-    columns = queries.columns
-    best = [StructField("best_ids", ArrayType(LongType())), StructField("best_scores", ArrayType(DoubleType()))]
-    running = StructType([*queries.schema.fields, *best])
-
-    def sweep(block, last: bool):
-        def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                ids = pdf["id"].to_numpy(dtype=np.int64)
-                best_ids, best_scores = score(ids, stack_vectors(pdf["features"]), block.value, pdf.get("excluded"))
-                if "best_ids" in pdf:
-                    best_ids = np.hstack([np.stack(pdf["best_ids"]).astype(np.int64), best_ids])
-                    best_scores = np.hstack([np.stack(pdf["best_scores"]).astype(np.float64), best_scores])
-                    keep = order_best(best_ids, best_scores, k, decimals)
-                    best_ids = np.take_along_axis(best_ids, keep, axis=1)
-                    best_scores = np.take_along_axis(best_scores, keep, axis=1)
-                if last:
-                    yield result_frame(ids, best_ids, best_scores)
-                else:
-                    yield pdf[columns].assign(best_ids=list(best_ids), best_scores=list(best_scores))
-
-        return scored
-
-    for part in parts[:-1]:
-        block = spark.sparkContext.broadcast(load(part))
-        folder = new_run_dir(spark, "running_top_k")
-        queries.mapInPandas(sweep(block, last=False), running).write.parquet(folder)
-        block.unpersist()
-        queries = spark.read.schema(running).parquet(folder)
-    return queries.mapInPandas(sweep(spark.sparkContext.broadcast(load(parts[-1])), last=True), RESULT_SCHEMA)
-
-
 def top_k_scores(
     queries: DataFrame,
     candidates: DataFrame,
@@ -252,9 +45,8 @@ def top_k_scores(
     excluded: DataFrame | None = None,
     id_col: str = "id",
     features_col: str = "features",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-    sweep_bytes: int = DEFAULT_SWEEP_BYTES,
-    decimals: int = DECIMALS,
+    tile_rows: int = TILE_ROWS,
+    decimals: int | None = DECIMALS,
 ) -> DataFrame:
     """For every query vector, its ``k`` best candidates.
 
@@ -263,20 +55,19 @@ def top_k_scores(
     vectors are dropped from both sides; with ``exclude_self`` a candidate is
     never its own query's result.  ``excluded`` lists further pairs ``(id,
     candidate_id)`` that are left out; repeats are fine.  Candidate ids must be
-    unique.
+    unique.  With ``decimals=None`` the unrounded scores decide the ranks.
+
+    Tiles of a large cosine search hold clusters of vectors; those of other
+    searches hold vectors of similar length, the longest first.
     """
     q = vectors_to_score(queries, id_col, features_col, cosine)
     c = vectors_to_score(candidates, id_col, features_col, cosine)
     if excluded is not None:
         q = q.join(excluded.groupBy("id").agg(F.collect_set("candidate_id").alias("excluded")), "id", "left")
-    sweeps = sweep_count(c, sweep_bytes)
-    if not sweeps:
+    n = c.count()
+    if not n:
         return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
-
-    def score(q_ids, q_mat, block, excluded):
-        c_ids, c_mat = block
-        vectors = normalise_rows(q_mat) if cosine else q_mat
-        blocks = [(c_ids[i : i + block_rows], c_mat[i : i + block_rows]) for i in range(0, len(c_ids), block_rows)]
-        return _running_top_k(q_ids, vectors, blocks, k, decimals, exclude_self, excluded)
-
-    return swept_top_k(q, c, sweeps, lambda part: _collect_block(part, cosine), score, k, decimals)
+    if cosine and n > tile_rows:
+        c = clustered(c, n, math.isqrt(n), cosine)
+    tiles = write_tiles(c, n, new_run_dir(queries.sparkSession, "vector_tiles"), cosine, tile_rows)
+    return search_tiles(q, tiles, k, exclude_self, decimals)

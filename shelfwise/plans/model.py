@@ -19,7 +19,8 @@ from shelfwise.operators.interactions import build_interactions
 from shelfwise.operators.joins import DERIVED_SALT_BUCKETS, skew_aware_join
 from shelfwise.operators.metrics import rmse
 from shelfwise.operators.ranking import nest_ranked
-from shelfwise.operators.topk import stack_vectors, top_k_scores
+from shelfwise.operators.topk import top_k_scores
+from shelfwise.operators.vector_tiles import DECIMALS, stack_vectors
 from shelfwise.sources.schemas import FACTORS, PRODUCTS, USERS
 from shelfwise.sources.tables import Tables, read_table, write_table
 from shelfwise.workspace import new_run_dir
@@ -35,9 +36,12 @@ def load_saved_model(spark: SparkSession, user_path: str, item_path: str) -> tup
     )
 
 
-def user_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` highest dot-product items per user vector, rated items included."""
-    return top_k_scores(user_factors, item_factors, k=k).select(
+def user_top_k(
+    user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K, decimals: int | None = DECIMALS
+) -> DataFrame:
+    """The ``k`` highest dot-product items per user vector, rated items included.
+    Scores that are equal after rounding to ``decimals`` rank by item id."""
+    return top_k_scores(user_factors, item_factors, k=k, decimals=decimals).select(
         F.col("query_id").alias("num_id"),
         "rank",
         F.col("candidate_id").alias("num_product"),
@@ -46,12 +50,16 @@ def user_top_k(user_factors: DataFrame, item_factors: DataFrame, k: int = TOP_K)
 
 
 def user_top_k_unrated(
-    user_factors: DataFrame, item_factors: DataFrame, reviewed: DataFrame, k: int = TOP_K
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    reviewed: DataFrame,
+    k: int = TOP_K,
+    decimals: int | None = DECIMALS,
 ) -> DataFrame:
     """As ``user_top_k`` without the products each user reviewed, given as
     ``(num_id, num_product)``; lists stay full however many those are."""
     pairs = reviewed.select(F.col("num_id").alias("id"), F.col("num_product").alias("candidate_id"))
-    return top_k_scores(user_factors, item_factors, k=k, excluded=pairs).select(
+    return top_k_scores(user_factors, item_factors, k=k, excluded=pairs, decimals=decimals).select(
         F.col("query_id").alias("num_id"),
         "rank",
         F.col("candidate_id").alias("num_product"),

@@ -7,8 +7,10 @@ of any of them.  The folder is read from the session and never invented here.
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +29,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/shelfwise/{job}/{uuid.uuid4().hex}"
+
+
+def shared_files(folder: str) -> tuple[FileSystem, str]:
+    """Access to a shared folder from within tasks, and the folder's path there.
+
+    Spark's names for S3 are understood; HDFS needs its native client library.
+    """
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))

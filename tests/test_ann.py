@@ -1,13 +1,13 @@
 """Approximate top-k: recall against the exact operator, exact scores, no repeats."""
 
 import math
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import ann
-from shelfwise.operators.topk import top_k_scores
 from shelfwise.plans import model
 
 
@@ -52,11 +52,8 @@ def test_similar_products_recall(spark, tables_dir, scale):
     assert approx.filter(F.col("product1") == F.col("product2")).count() == 0
 
 
-def test_several_sweeps_find_what_one_finds(spark, tables_dir):
-    items = spark.read.parquet(tables_dir("sf0.01") + "/item_factors.parquet")
-    one = model.approx_similar_neighbours(items, n_probe=4)
-    several = model.approx_similar_neighbours(items, n_probe=4, sweep_bytes=5000)
-    assert [r[:3] for r in sorted(one.collect())] == [r[:3] for r in sorted(several.collect())]
+def index_of(items, **options):
+    return ann.vector_index(items, items, 10, True, True, **options)
 
 
 def test_few_lists_are_probed_on_clustered_vectors(spark):
@@ -64,9 +61,24 @@ def test_few_lists_are_probed_on_clustered_vectors(spark):
     rng = np.random.default_rng(3)
     points = np.repeat(rng.normal(size=(20, 8)), 20, axis=0) + rng.normal(scale=0.01, size=(400, 8))
     items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "id long, features array<double>")
-    lists, centres, radii = ann._indexed(items, 400, 20, True, 1)
-    exact = top_k_scores(items, items, cosine=True, exclude_self=True)
-    known = exact.join(lists.select(F.col("id").alias("candidate_id"), "list"), "candidate_id").join(
-        items.withColumnRenamed("id", "query_id"), "query_id"
-    )
-    assert ann._probes_for(0.9, known.toPandas(), True, centres, radii) <= 5
+    assert index_of(items, recall=0.9).n_probe <= 5
+
+
+def test_second_call_loads_the_index(spark, monkeypatch):
+    rng = np.random.default_rng(int.from_bytes(os.urandom(4)))
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(200, 4)))]
+    items = spark.createDataFrame(rows, "id long, features array<double>")
+    first = index_of(items)
+    answers = model.approx_similar_neighbours(items).collect()
+    monkeypatch.setattr(ann, "clustered", None)
+    again = index_of(items)
+    assert (again.n_probe, sorted(again.tiles.files)) == (first.n_probe, sorted(first.tiles.files))
+    assert sorted(model.approx_similar_neighbours(items).collect()) == sorted(answers)
+    with pytest.raises(TypeError):  # other vectors have an index of their own
+        index_of(items.filter("id > 0"))
+
+
+def test_lists_are_full_even_if_few_lists_are_probed(spark, tables_dir):
+    items = spark.read.parquet(tables_dir("sf0.01") + "/item_factors.parquet")
+    counts = model.approx_similar_neighbours(items, n_probe=1).groupBy("product1").count()
+    assert counts.filter("count != 10").count() == 0

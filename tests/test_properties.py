@@ -23,7 +23,7 @@ def test_top_k_matches_brute_force(spark, items, users, k, cosine, block):
     queries = item_rows if cosine else user_rows
     item_df = spark.createDataFrame(item_rows, "id long, features array<float>")
     query_df = spark.createDataFrame(queries, "id long, features array<float>")
-    got = as_lists(top_k_scores(query_df, item_df, k=k, cosine=cosine, exclude_self=cosine, block_rows=block))
+    got = as_lists(top_k_scores(query_df, item_df, k=k, cosine=cosine, exclude_self=cosine, tile_rows=block))
     want = {q: lst for q, lst in brute(queries, item_rows, k, cosine, cosine).items() if lst}
     same(got, want)
 

@@ -3,8 +3,10 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
+from shelfwise.operators import vector_tiles
 from shelfwise.operators.topk import top_k_scores
 
 
@@ -22,8 +24,6 @@ def vectors(spark, n, dim, seed, zeros=(), copies=()):
 
 
 def brute(queries, candidates, k, cosine, exclude_self):
-    import numpy as np
-
     out = {}
     for qid, qv in queries:
         qv = np.asarray(qv, dtype=np.float64)
@@ -66,11 +66,11 @@ def same(got, want):
     "form",
     [
         {},
-        {"block_rows": 7},
-        {"sweep_bytes": 600},
-        {"sweep_bytes": 250, "block_rows": 3},
+        {"tile_rows": 15},
+        {"tile_rows": 7},
+        {"tile_rows": 1},
     ],
-    ids=["one_block", "many_blocks", "three_sweeps", "many_sweeps_and_blocks"],
+    ids=["one_tile", "three_tiles", "many_tiles", "more_tiles_than_are_cached"],
 )
 @pytest.mark.parametrize("cosine", [False, True])
 def test_forms_agree_with_brute_force(spark, form, cosine):
@@ -120,16 +120,56 @@ def test_explicit_dot_equals_general_form_and_handles_other_lengths(spark):
 
 
 def test_large_batches_are_scored_in_bounded_slices(monkeypatch):
-    import numpy as np
-
-    from shelfwise.operators import topk
-
     rnd = np.random.default_rng(7)
-    c_ids = np.arange(0, 300, 3, dtype=np.int64)
-    c_mat = np.round(rnd.uniform(-1, 1, (len(c_ids), 4)), 2)
+    tile = np.arange(0, 300, 3, dtype=np.int64), np.round(rnd.uniform(-1, 1, (100, 4)), 2)
     q_ids = np.arange(50, dtype=np.int64)
     q_mat = np.round(rnd.uniform(-1, 1, (50, 4)), 2)
-    whole = topk._running_top_k(q_ids, q_mat, [(c_ids, c_mat)], 7, 6, False)
-    monkeypatch.setattr(topk, "MAX_SCORE_CELLS", 250)
-    sliced = topk._running_top_k(q_ids, q_mat, [(c_ids, c_mat)], 7, 6, False)
+    whole = vector_tiles.best_in_tile(q_ids, q_mat, tile, 7, 6)
+    monkeypatch.setattr(vector_tiles, "MAX_SCORE_CELLS", 250)
+    sliced = vector_tiles.best_in_tile(q_ids, q_mat, tile, 7, 6)
     assert np.array_equal(whole[0], sliced[0]) and np.allclose(whole[1], sliced[1])
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+def test_most_tiles_are_never_read(spark, tmp_path, cosine):
+    """Made-up vectors in 30 tight groups; the later a group, the longer its vectors."""
+    rnd = np.random.default_rng(3)
+    centres = rnd.normal(size=(30, 6))
+    centres *= np.linspace(1, 30, 30)[:, None] / np.linalg.norm(centres, axis=1, keepdims=True)
+    points = np.repeat(centres, 20, axis=0) + rnd.normal(scale=0.01, size=(600, 6))
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "id long, features array<double>")
+    vectors = vector_tiles.clustered(items, 600, 30, cosine) if cosine else items
+    tiles = vector_tiles.write_tiles(vectors, 600, str(tmp_path), cosine, tile_rows=20)
+    assert len(tiles.files) >= 25
+    read, seen = tiles.reader(), set()
+
+    def counted(tile):
+        seen.add(tile)
+        return read(tile)
+
+    query = points[100:105]
+    if cosine:
+        query, points = vector_tiles.normalise_rows(query), vector_tiles.normalise_rows(points)
+    ids, scores = vector_tiles.best_in_tiles(np.arange(100, 105), query, tiles, counted, 10, 6)
+    wanted = np.argsort(-np.round(query @ points.T, 6), axis=1, kind="stable")[:, :10]
+    assert np.array_equal(ids, wanted) and np.allclose(scores, np.take_along_axis(query @ points.T, wanted, axis=1))
+    assert len(seen) <= len(tiles.files) // 2
+
+
+def test_excluded_pairs_leave_full_lists(spark):
+    items = vectors(spark, 40, 5, 1)
+    users = vectors(spark, 6, 5, 2)
+    pairs = [(r.id, c) for r in users.collect() for c in range(0, 60, 3) if r.id] + [(3, 999), (3, 0)]
+    excluded = spark.createDataFrame(pairs, "id long, candidate_id long")
+    for tile_rows in (100, 7):
+        got = as_lists(top_k_scores(users, items, k=10, excluded=excluded, tile_rows=tile_rows))
+        everything = brute([(r.id, r.features) for r in users.collect()], [(r.id, r.features) for r in items.collect()], 40, False, False)
+        same(got, {q: [(c, s) for c, s in own if (q, c) not in set(pairs)][:10] for q, own in everything.items()})
+
+
+def test_unrounded_scores_never_rise_with_the_rank(spark):
+    """Scores 3e-7 apart are equal after rounding, and would rank by id."""
+    items = spark.createDataFrame([(1, [1.0]), (2, [1.0000003]), (3, [1.0000001])], "id long, features array<double>")
+    user = spark.createDataFrame([(1, [1.0])], "id long, features array<double>")
+    assert [c for c, _ in as_lists(top_k_scores(user, items))[1]] == [1, 2, 3]
+    assert [c for c, _ in as_lists(top_k_scores(user, items, decimals=None))[1]] == [2, 3, 1]
