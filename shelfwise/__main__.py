@@ -85,10 +85,16 @@ def main(argv: list[str] | None = None) -> None:
     r = sub.add_parser("refresh", help="retrain and republish every derived table")
     r.add_argument("--tables", required=True)
     r.add_argument("--out", required=True)
-    r.add_argument("--parallelism", type=int, default=4)
     t = sub.add_parser("train", help="tune, evaluate, refit and publish recommendations")
     t.add_argument("--tables", required=True)
     t.add_argument("--out", required=True)
+    e = sub.add_parser("evaluate-ranking", help="compare recommended lists with popular products")
+    e.add_argument("--tables", required=True)
+    e.add_argument("--out", required=True)
+    for job in (r, t, e):
+        job.add_argument("--parallelism", type=int, default=4, help="models fitted at a time")
+    for job in (r, t):
+        job.add_argument("--blocks", type=int, help="parts that users and items are split into for a fit")
     rep = sub.add_parser("report", help="write one report table")
     rep.add_argument("name", choices=sorted(n for names in REPORTS.values() for n in names))
     rep.add_argument("--tables", required=True)
@@ -105,13 +111,17 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         from shelfwise.plans.refresh import refresh
 
-        print(refresh(spark, args.tables, args.out, parallelism=args.parallelism))
+        print(refresh(spark, args.tables, args.out, args.parallelism, args.blocks))
     elif args.command == "train":
         from shelfwise.plans.training import train_and_publish
 
-        run = train_and_publish(spark, args.tables, args.out)
+        run = train_and_publish(spark, args.tables, args.out, args.parallelism, args.blocks)
         e = run.evaluation
         print(f"rank={e.config.rank} reg_param={e.config.reg_param} holdout_rmse={e.holdout_rmse} in_sample_rmse={e.in_sample_rmse}")
+    elif args.command == "evaluate-ranking":
+        from shelfwise.plans.ranking import evaluate_ranking, mean_recalls
+
+        print(mean_recalls(evaluate_ranking(spark, args.tables, args.out, args.parallelism)).first())
     elif args.command == "report":
         write_table(report_function(args.name)(spark, args.tables), args.out, fmt=args.format)
     elif args.command == "ingest-reviews":

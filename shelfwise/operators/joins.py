@@ -75,14 +75,25 @@ def text_bytes(df: DataFrame) -> int:
 
 
 def join_derived_dictionary(
-    facts: DataFrame, dictionary: DataFrame, source: DataFrame, on: str, how: str = "inner"
+    facts: DataFrame,
+    dictionary: DataFrame,
+    source: DataFrame,
+    on: str,
+    how: str = "inner",
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Join facts to a dictionary derived from ``source`` (for example the
     deduplicated catalog), deciding the broadcast on ``source``'s rows and
-    bytes, which bound the dictionary's, so the derivation is not run twice."""
+    bytes, which bound the dictionary's, so the derivation is not run twice.
+
+    Beyond the bound both sides are shuffled once.  The facts are checkpointed, so
+    that their keys can be counted, and only the dictionary rows of keys with
+    ``hot_rows`` facts or more are copied over several tasks.
+    """
     if broadcast_if_small(source) is not source and text_bytes(source) <= DEFAULT_BROADCAST_BYTES:
         return facts.join(F.broadcast(dictionary), on, how)
-    return salted_join(facts, dictionary, on, how, DERIVED_SALT_BUCKETS)
+    facts = facts.checkpoint()
+    return salted_join(facts, dictionary, on, how, DERIVED_SALT_BUCKETS, hot_keys(facts, on, hot_rows))
 
 
 def left_join(facts: DataFrame, other: DataFrame, on: str) -> DataFrame:
@@ -93,15 +104,21 @@ def left_join(facts: DataFrame, other: DataFrame, on: str) -> DataFrame:
     return found.unionByName(facts.filter(F.col(on).isNull()).select("*", *missing))
 
 
-def salted_join(facts: DataFrame, dictionary: DataFrame, on: str, how: str, buckets: int) -> DataFrame:
-    """Equi-join with every key split over ``buckets`` salt values.
+def salted_join(
+    facts: DataFrame, dictionary: DataFrame, on: str, how: str, buckets: int, hot: list | None = None
+) -> DataFrame:
+    """Equi-join with every key, or those in ``hot``, split over ``buckets`` salt values.
 
     Each fact row takes a salt from a hash of the whole row and meets the one
     dictionary copy carrying the same salt, so a hot key is spread over
-    ``buckets`` tasks; the dictionary is shuffled ``buckets`` times.
+    ``buckets`` tasks; its dictionary row is shuffled ``buckets`` times.  Facts
+    without a key are spread too.
     """
-    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(buckets)))
-    salted_dictionary = dictionary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    split = F.lit(True) if hot is None else F.col(on).isin(hot)
+    salt = F.when(F.col(on).isNull() | split, F.pmod(F.xxhash64(*facts.columns), F.lit(buckets))).otherwise(0)
+    copies = F.sequence(F.lit(0), F.when(split, buckets - 1).otherwise(0))
+    salted_facts = facts.withColumn("_salt", salt)
+    salted_dictionary = dictionary.withColumn("_salt", F.explode(copies))
     return salted_facts.join(salted_dictionary, [on, "_salt"], how).drop("_salt")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import parse_integer
 from shelfwise.operators.dedup import catalog_records
-from shelfwise.operators.joins import skew_aware_join
+from shelfwise.operators.joins import join_derived_dictionary, skew_aware_join
 from shelfwise.sources.tables import Tables
 
 
@@ -43,12 +43,9 @@ def signup_checks(requests: DataFrame, users: DataFrame) -> DataFrame:
 def requested_product_records(requests: DataFrame, meta: DataFrame) -> DataFrame:
     """Catalog fields for every product page request whose key is a record."""
     pages = requests_of(requests, "product").select("request_id", F.col("value").alias("parent_asin"))
-    records = catalog_records(meta).select(
-        "parent_asin", "title", "average_rating", "rating_number", "price"
-    )
-    return skew_aware_join(pages, records, "parent_asin").select(
-        "request_id", "parent_asin", "title", "average_rating", "rating_number", "price"
-    )
+    fields = ["parent_asin", "title", "average_rating", "rating_number", "price"]
+    records = catalog_records(meta).select(*fields)
+    return join_derived_dictionary(pages, records, meta.select(*fields), "parent_asin").select("request_id", *fields)
 
 
 def login_checks_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

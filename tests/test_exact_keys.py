@@ -34,6 +34,8 @@ def test_ingest_without_a_valid_review(spark):
 def test_published_versions_are_never_overwritten(spark):
     root = new_run_dir(spark, "test_versions")
     for version in ("one", "two", "three"):
-        refresh.publish_version(spark, root, version)
-        assert refresh.current_version(spark, root) == version
-    assert spark.read.parquet(f"{root}/current").count() == 3
+        refresh.publish_version(spark, root, version, ["a", "b"])
+        assert refresh.current_versions(spark, root) == {"a": version, "b": version}
+    refresh.publish_version(spark, root, "four", ["b"])
+    assert refresh.current_versions(spark, root) == {"a": "three", "b": "four"}
+    assert spark.read.parquet(f"{root}/current").count() == 7

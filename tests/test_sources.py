@@ -201,3 +201,26 @@ def test_left_join_keeps_rows_without_a_key(spark):
     other = spark.createDataFrame([("a", 1.5), (None, 2.5)], "key string, w double")
     want = sorted(facts.join(other, "key", "left").collect(), key=str)
     assert sorted(left_join(facts, other, "key").collect(), key=str) == want
+
+
+def test_only_hot_records_are_copied_and_no_task_gets_a_hot_key_whole(spark, monkeypatch):
+    """Made-up requests: half ask for one product, a quarter for none, the rest for unknown ones."""
+    from shelfwise.operators import joins
+
+    keys = ["hot"] * 2000 + [None] * 1000 + [f"missing{i}" for i in range(900)] + [f"k{i}" for i in range(100)]
+    facts = spark.createDataFrame(list(enumerate(keys)), "n long, key string").repartition(4)
+    dictionary = spark.createDataFrame([("hot", 0)] + [(f"k{i}", i) for i in range(300)], "key string, v long")
+    want = sorted(facts.join(dictionary, "key", "left").collect(), key=str)
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_BYTES", 0)
+    shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40"}
+    before = {name: spark.conf.get(name) for name in shuffled}
+    for name, value in shuffled.items():
+        spark.conf.set(name, value)
+    try:
+        joined = joins.join_derived_dictionary(facts, dictionary, dictionary, "key", "left", hot_rows=500)
+        assert sorted(joined.collect(), key=str) == want
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert max(r["count"] for r in tasks) < 1000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
