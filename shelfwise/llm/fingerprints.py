@@ -94,8 +94,9 @@ def fingerprints(texts: pa.Array, terms: np.ndarray, subsets: int = SUBSETS) ->
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The share of hashes in which each row of two arrays agrees; 0 without words."""
-    return ((one == other) & (one != 0)).mean(axis=1)
+    """The share of hashes in which each row of two arrays agrees.  A text without
+    words is like another one without, and unlike all others."""
+    return np.where((one == other).all(axis=1), 1.0, ((one == other) & (one != 0)).mean(axis=1))
 
 
 def _written(rows: np.ndarray) -> pa.Array:

@@ -33,6 +33,9 @@ MOST_SYMBOLS_PERCENT = 10
 MOST_DUPLICATE_LINES_PERCENT = 30
 # A host goes when more than this share of its documents fails some rule.
 HOST_FAILURE_RATE = 0.5
+# The prior counts as so many documents at least, so that a host of a few isn't
+# judged by them alone.
+LEAST_PRIOR_DOCUMENTS = 10
 # Hosts whose verdicts are sent to every task at most; more are joined by a shuffle.
 BROADCAST_HOSTS = 1_000_000
 HOST_SALTS = 16
@@ -128,13 +131,13 @@ def fit_prior(hosts: DataFrame, failed: str) -> Prior:
         F.sum(k.cast("double") * k / n).alias("spread"),
     ).first()
     if not row["n"]:
-        return Prior(0.5, 0.5)
+        return Prior(LEAST_PRIOR_DOCUMENTS / 2, LEAST_PRIOR_DOCUMENTS / 2)
     total, mean = row["n"], (row["k"] + 0.5) / (row["n"] + 1)
     within = mean * (1 - mean)
     extra = row["spread"] - 2 * mean * row["k"] + mean * mean * total - within * (row["hosts"] - 1)
     room = within * (total - row["n_squared"] / total - (row["hosts"] - 1))
-    alike = min(max(extra / room, 1 / (total + 1)), 0.5) if room > 0 else 0.5
-    weight = 1 / alike - 1
+    alike = extra / room if room > 0 else 1.0
+    weight = min(max(1 / max(alike, 1e-12) - 1, LEAST_PRIOR_DOCUMENTS), max(total, LEAST_PRIOR_DOCUMENTS))
     return Prior(mean * weight, (1 - mean) * weight)
 
 

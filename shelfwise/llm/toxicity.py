@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.store import small_or_shuffled, stored
-from shelfwise.llm.words import text_slices
+from shelfwise.llm.words import SLICE_BYTES, parts_of, text_slices
 
 # Labelled documents of each class that the classifier learns from, at most.
 TRAINING_DOCUMENTS = 4000
@@ -164,6 +164,11 @@ class ToxicityModel:
         without subsequences for texts without words."""
         out = [np.zeros(0, np.float32)]
         for _, data, offsets in text_slices(texts):
+            parts = list(parts_of(data)) if len(offsets) == 2 and len(data) > 2 * SLICE_BYTES else []
+            if len(parts) > 1:  # each is judged like a text of its own
+                values = [self.worst_words(pa.array([part.tobytes().decode()])) for part in parts]
+                out.append(np.concatenate(values).max(keepdims=True))
+                continue
             letters, begun = _letters(data, offsets)
             values, starts = _word_sums(letters, self.weights)
             worst = np.zeros(len(begun), np.float32)

@@ -21,12 +21,13 @@ from functools import partial
 from hashlib import sha1
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.store import small_or_shuffled, stored
+from shelfwise.workspace import shared_files
 
 # Compressed size at which an archive is closed, and payload per sorted shard.
 ROLL_BYTES = 64 << 20
@@ -60,7 +61,7 @@ def _record(page_id: int | None, url: str | None, html: str, refers_to: int | No
 
 
 def _written(batches: Iterator[pa.RecordBatch], folder: str, roll_bytes: int, date: str) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = shared_files(folder)
     shard, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
     files.create_dir(f"{root}/temporary")
     out, done = None, []
@@ -92,7 +93,7 @@ def _written(batches: Iterator[pa.RecordBatch], folder: str, roll_bytes: int, da
 
 
 def _renamed(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = shared_files(folder)
     for batch in batches:
         for written, name in zip(batch["written"].to_pylist(), batch["name"].to_pylist(), strict=True):
             source = f"{root}/temporary/{written}"
@@ -102,6 +103,11 @@ def _renamed(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Reco
         yield batch
 
 
+def _each_apart(manifest: DataFrame) -> DataFrame:
+    """``manifest`` with about one archive for each task."""
+    return manifest.repartition(max(1, manifest.count()))
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -137,7 +143,7 @@ def write_archives(
     )
     write = partial(_written, folder=folder, roll_bytes=roll_bytes, date=date)
     reported = stored(in_order.mapInArrow(write, MANIFEST), "archives")
-    manifest = reported.repartition("name").mapInArrow(partial(_renamed, folder=folder), MANIFEST)
+    manifest = _each_apart(reported).mapInArrow(partial(_renamed, folder=folder), MANIFEST)
     manifest.write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 
@@ -179,7 +185,7 @@ PAGE_RECORD = (
 
 
 def _read(batches: Iterator[pa.RecordBatch], folder: str, with_html: bool) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = shared_files(folder)
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string()]
     names = [field.split()[0] for field in PAGE_RECORD.split(", ")]
 
@@ -212,4 +218,4 @@ def read_archives(spark: SparkSession, folder: str, with_html: bool = True) -> D
     """
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("name")
     read = partial(_read, folder=folder, with_html=with_html)
-    return manifest.repartition("name").mapInArrow(read, PAGE_RECORD)
+    return _each_apart(manifest).mapInArrow(read, PAGE_RECORD)

@@ -13,8 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text hashed at once; one longer text is hashed on its own.
-SLICE_BYTES = 1 << 20
+# Bytes of text hashed at once; longer texts are hashed in parts, cut between words.
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -27,13 +27,15 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
-    """``base**i`` modulo 2**64 for i below ``n``, kept for the next batch."""
-    kept = _powers.get(base)
-    if kept is None or len(kept) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
+    """``base**i`` modulo 2**64 for i below ``n``.  Those for a slice are kept."""
+    if base not in _powers or n > 2 * SLICE_BYTES:
+        steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
         steps[0] = 1
-        kept = _powers[base] = np.multiply.accumulate(steps)
-    return kept[:n]
+        powers = np.multiply.accumulate(steps)
+        if n > 2 * SLICE_BYTES:  # a word of that length
+            return powers[:n]
+        _powers[base] = powers
+    return _powers[base][:n]
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -66,8 +68,27 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def parts_of(data: np.ndarray) -> Iterator[np.ndarray]:
+    """A long text in parts of about ``SLICE_BYTES``, cut at white space."""
+    begin = 0
+    while begin < len(data):
+        end = begin + SLICE_BYTES
+        while end < len(data) and not (space := _SPACE[data[end : end + SLICE_BYTES]]).any():
+            end += SLICE_BYTES
+        end = end + int(space.argmax()) if end < len(data) else len(data)
+        yield data[begin:end]
+        begin = end
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in text order, and how many words each text has."""
+    if len(offsets) == 2 and len(data) > 2 * SLICE_BYTES:
+        parts = [_word_hashes(part, np.array([0, len(part)]))[0] for part in parts_of(data)]
+        return np.concatenate(parts), np.array([sum(map(len, parts))])
+    return _word_hashes(data, offsets)
+
+
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(data)
     if n == 0:
         return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
