@@ -23,9 +23,6 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +129,11 @@ class Tiles:
 
 def clustered(vectors: DataFrame, n: int, clusters: int, cosine: bool, seed: int = SEED) -> DataFrame:
     """``vectors`` (id, features) with the ``cluster`` whose centre is nearest."""
+    # Imported here, as tasks import this module too and don't need them.
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Normalizer
+    from pyspark.ml.functions import array_to_vector
+
     points = vectors.withColumn("v", array_to_vector(F.col("features").cast("array<double>")))
     if cosine:
         points = Normalizer(inputCol="v", outputCol="unit").transform(points).drop("v").withColumnRenamed("unit", "v")
