@@ -1,10 +1,11 @@
 """I-Match fingerprints: hashes of a document's terms of middling frequency.
 
 Terms that nearly every document has say nothing, and those that hardly any has
-are mostly noise, so only those in a band of document frequency count.  Each of
-``SUBSETS`` randomised lexicons is a chain of subsets that halve in size; a
-document is hashed with the smallest subset that still holds one of its terms.
-Documents with mostly the same terms agree in most of these hashes.
+are mostly noise, so only those in a band of document frequency form the lexicon.
+``SUBSETS`` random subsets of it are drawn, the same ones for all documents, and
+all of a document's terms in a subset make up one hash.  The subsets range from
+the whole lexicon to a thousandth of it, so that documents of any length have
+some with only a few of their terms, which an edit may well leave alone.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.words import distinct_per_text, mix, text_slices, word_hashes
 
-SUBSETS = 32
+SUBSETS = 64
+# Share of the lexicon that is in each subset.
+SHARES = 2.0 ** -np.linspace(0, 10, SUBSETS)
 # Share of all documents that a term of the lexicon is in.
 LEAST_SHARE, MOST_SHARE = 1e-3, 0.1
 # Documents that are compared with their successor in one task.
@@ -61,13 +64,14 @@ def lexicon(
     return np.sort(band.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64))
 
 
-def fingerprints(texts: pa.Array, terms: np.ndarray, subsets: int = SUBSETS) -> np.ndarray:
-    """A row of ``subsets`` 32-bit hashes per text.
+def fingerprints(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
+    """A row of ``SUBSETS`` 32-bit hashes per text, zero for subsets without any
+    of its terms.
 
-    Texts without a term of the lexicon are hashed with all their terms; those
-    without any word get zeros.  Equal texts have equal rows.
+    Texts without a term of the lexicon are hashed as if all their terms were in
+    it; those without any word get zeros.  Equal texts have equal rows.
     """
-    out = [np.zeros((0, subsets), np.uint32)]
+    out = [np.zeros((0, SUBSETS), np.uint32)]
     for _, data, offsets in text_slices(texts):
         found, counts = distinct_per_text(*word_hashes(data, offsets))
         text = np.repeat(np.arange(len(counts)), counts)
@@ -77,26 +81,40 @@ def fingerprints(texts: pa.Array, terms: np.ndarray, subsets: int = SUBSETS) ->
             inside = terms[np.minimum(np.searchsorted(terms, counted), len(terms) - 1)] == counted
         inside |= (np.bincount(text[inside], minlength=len(counts)) == 0)[text]
         found, counts = found[inside], np.bincount(text[inside], minlength=len(counts))
-        rows = np.zeros((len(counts), subsets), np.uint32)
+        rows = np.zeros((len(counts), SUBSETS), np.uint32)
         full = np.flatnonzero(counts)
         if len(full):
             starts = (np.cumsum(counts) - counts)[full]
-            for i in range(subsets):
+            for i, share in enumerate(SHARES):
                 place = mix(found, i + 1)
-                lowest = np.minimum.reduceat(place, starts)
-                # The subset's bound: the power of two above the lowest place.
-                exponent = np.frexp(lowest.astype(np.float64))[1]
-                bound = np.ldexp(1.0, exponent).repeat(counts[full])
-                kept = np.where(place < bound, place * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
+                drawn = place <= np.uint64(int(share * (2**64 - 2**11)))
+                kept = np.where(drawn, place * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
                 rows[full, i] = (np.add.reduceat(kept, starts) >> np.uint64(32)).astype(np.uint32)
         out.append(rows)
     return np.concatenate(out)
 
 
+# Numbers of terms, and how many subsets are expected to hold none of so many.
+_SIZES = np.concatenate(([0.0], np.geomspace(0.05, 50_000, 2000)))
+_MISSED = ((1 - SHARES) ** _SIZES[:, None]).sum(axis=1)
+
+
+def _terms_behind(missed: np.ndarray) -> np.ndarray:
+    return np.interp(-missed, -_MISSED, _SIZES)
+
+
 def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The share of hashes in which each row of two arrays agrees.  A text without
-    words is like another one without, and unlike all others."""
-    return np.where((one == other).all(axis=1), 1.0, ((one == other) & (one != 0)).mean(axis=1))
+    """The estimated share of common terms among all terms of two texts, for each
+    row of two arrays of fingerprints.
+
+    Subsets that hold terms of neither text tell how many terms both have
+    together, and subsets with equal hashes how many only one of them has.  A text
+    without words is like another one without, and unlike all others.
+    """
+    equal = one == other
+    together = _terms_behind((equal & (one == 0)).sum(axis=1))
+    apart = _terms_behind(equal.sum(axis=1))
+    return np.where(together > 0, 1 - apart / np.maximum(together, _SIZES[1]), 1.0)
 
 
 def _written(rows: np.ndarray) -> pa.Array:

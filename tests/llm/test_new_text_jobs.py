@@ -214,3 +214,38 @@ def test_each_archive_has_a_reading_task(spark):
     read = warc.read_archives(spark, folder)
     assert manifest.count() > 4 and read.select(F.spark_partition_id()).distinct().count() > 2
     assert read.select("page_id").distinct().count() == 400
+
+
+def test_fingerprints_equal_brute_force(spark, texts):
+    """The same random subsets of one lexicon for all texts, by sets of words."""
+    found = [set(re.findall(WORD, re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))) for text in texts]
+    within = Counter(word for own in found for word in own)
+    band = {word for word, n in within.items() if max(2, len(texts) * 0.05) <= n <= len(texts) * 0.2}
+    every = sorted(within)
+    hashes = words.word_hashes(*_joined(every))[0]
+    subsets = [
+        {word for word, drawn in zip(every, words.mix(hashes, i + 1) < share * 2.0**64, strict=True) if drawn}
+        for i, share in enumerate(fingerprints.SHARES)
+    ]
+    lists = spark.createDataFrame([(text,) for text in texts], "text string").repartition(3)
+    prints = fingerprints.fingerprints(pa.array(texts), fingerprints.lexicon(lists, least_share=0.05, most_share=0.2))
+    for i, subset in enumerate(subsets):
+        kept = [frozenset((own & band or own) & subset) for own in found]
+        assert [not own for own in kept] == (prints[:, i] == 0).tolist()
+        assert len(set(kept)) == len(set(prints[:, i].tolist())) == len(set(zip(kept, prints[:, i].tolist(), strict=True)))
+
+
+def test_likeness_estimates_the_share_of_common_terms():
+    for common in (0, 100, 200, 300, 400):
+        sides = [
+            [" ".join(f"{'both' if i < common else side}-{pair}-{i}" for i in range(400)) for pair in range(60)]
+            for side in ("one", "other")
+        ]
+        one, other = (fingerprints.fingerprints(pa.array(texts), np.zeros(0, np.uint64)) for texts in sides)
+        assert abs(fingerprints.likeness(one, other).mean() - common / (800 - common)) < 0.08
+
+
+def _joined(every):
+    """Words as one text's bytes and offsets."""
+    data = np.frombuffer(" ".join(every).encode(), np.uint8)
+    return data, np.array([0, len(data)])
