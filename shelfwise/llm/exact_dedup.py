@@ -2,9 +2,9 @@
 
 Texts are grouped by length first, then by a hash of their first characters,
 and only the documents that still share both with another one get a digest of
-their whole content.  All steps are built-in DataFrame functions; the groupings
-shuffle a few numbers per document, counted in each task before the shuffle, so
-a text that a third of all documents repeat costs one row per task.
+their whole content.  All steps are built-in DataFrame functions.  Rows are
+counted in each task before a shuffle, and those with a common length or text
+stay where they are, so a third of all documents may be copies of one.
 """
 
 from __future__ import annotations
@@ -12,15 +12,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.store import small_or_shuffled, stored
+from shelfwise.llm.store import join_repeated, small_or_shuffled, stored
 
 PREFIX_CHARS = 128
 
 
-def _still_shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose ``keys`` another row has too."""
-    shared = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").drop("_rows")
-    return rows.join(shared, keys, "left_semi")
+def _still_shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` another row has too."""
+    shared = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").drop("_rows")
+    return join_repeated(rows, stored(shared, "shared_keys"), key, "left_semi")
+
+
+def _candidate_digests(docs: DataFrame, id_col: str, text_col: str, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """``(id, text_sha256)`` of the documents that share length and first
+    characters with another one, and of all rows with their ids."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    sizes = rows.select(
+        "id", F.octet_length("text").alias("n_bytes"), F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix")
+    )
+    same_length = _still_shared(stored(sizes, "text_sizes"), "n_bytes")
+    same_start = same_length.select("id", F.struct("n_bytes", "prefix").alias("start"))
+    survivors = _still_shared(stored(same_start, "shared_lengths"), "start")
+    wanted = small_or_shuffled(stored(survivors.select("id").distinct(), "shared_prefixes"))
+    whole = rows.join(wanted, rows["id"].eqNullSafe(wanted["id"]), "left_semi")
+    return stored(whole.select("id", F.sha2("text", 256).alias("text_sha256")), "candidate_digests")
+
+
+def _repeated(digests: DataFrame) -> DataFrame:
+    groups = digests.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    return stored(groups.filter("group_size > 1"), "repeated_texts")
 
 
 def repeated_texts(
@@ -34,20 +55,7 @@ def repeated_texts(
     but are never the one to keep while another has an id.  An empty table gives
     an empty result; other columns are ignored.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    sizes = rows.select(
-        "id", F.octet_length("text").alias("n_bytes"), F.xxhash64(F.substring("text", 1, prefix_chars)).alias("prefix")
-    )
-    survivors = _still_shared(_still_shared(sizes, ["n_bytes"]), ["n_bytes", "prefix"])
-    wanted = small_or_shuffled(stored(survivors.select("id").distinct(), "shared_prefixes"))
-    whole = rows.join(wanted, rows["id"].eqNullSafe(wanted["id"]), "left_semi")
-    return (
-        whole.select("id", F.sha2("text", 256).alias("text_sha256"))
-        .groupBy("text_sha256")
-        .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .filter("group_size > 1")
-    )
+    return _repeated(_candidate_digests(docs, id_col, text_col, prefix_chars))
 
 
 def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,9 +67,10 @@ def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     digests = docs.select(F.col(id_col).alias("id"), F.sha2(text, 256).alias("text_sha256"))
-    groups = small_or_shuffled(stored(repeated_texts(docs, id_col, text_col), "repeated_texts"))
+    digests = stored(digests, "text_digests")
+    groups = repeated_texts(docs, id_col, text_col)
     keep = F.coalesce("keep_id", "id")
-    return digests.join(groups, "text_sha256", "left").select(
+    return join_repeated(digests, groups, "text_sha256", "left").select(
         F.col("id").alias(id_col),
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
@@ -78,8 +87,10 @@ def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows, so the only texts shuffled are those repeated under the id that stays,
     while the others to drop are few.
     """
-    shared = duplicate_report(docs, id_col, text_col).filter("group_size > 1")
-    copies = shared.groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"), "kept").count()
+    digests = _candidate_digests(docs, id_col, text_col)
+    shared = join_repeated(digests, _repeated(digests), "text_sha256")
+    kept = F.col("id").eqNullSafe(F.coalesce("keep_id", "id")).alias("kept")
+    copies = shared.groupBy(F.col("id").alias("_id"), F.col("text_sha256").alias("_digest"), kept).count()
     copies = stored(copies.filter("NOT kept OR count > 1"), "dropped_copies")
     repeated = stored(copies.filter("kept"), "repeated_rows")
     docs_digest = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
@@ -91,5 +102,5 @@ def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     others = joined(copies, "left_anti")
     if repeated.isEmpty():
         return others
-    once = joined(repeated, "left_semi").withColumn("_digest", docs_digest).dropDuplicates([id_col, "_digest"])
-    return others.union(once.drop("_digest"))
+    once = joined(repeated, "left_semi").select(docs[id_col].alias("id"), docs_digest.alias("digest"), F.struct("*").alias("row"))
+    return others.union(once.dropDuplicates(["id", "digest"]).select("row.*"))

@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.store import small_or_shuffled, stored
+from shelfwise.llm.store import join_repeated, small_or_shuffled, stored
 from shelfwise.workspace import new_run_dir
 
 CACHE_SCHEMA = "text_sha256 string, tokenizer string, n_tokens long"
@@ -82,7 +82,7 @@ def count_tokens(
     ``cache`` is the folder of the table of counts, made if missing; without one
     a new table in the shared checkpoint folder serves this run alone.  Counts
     are without begin and end ids.  Null texts count as empty, which has no
-    tokens.  Repeated texts are tokenized once.
+    tokens.  Repeated texts are tokenized once, and may be any share of all rows.
     """
     spark = docs.sparkSession
     cache = cache or new_run_dir(spark, "token_counts")
@@ -91,15 +91,16 @@ def count_tokens(
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.sha2(text, 256).alias("text_sha256"))
 
+    digests = stored(rows.select("id", F.octet_length("text").cast("long").alias("n_bytes"), "text_sha256"), "text_digests")
+
     known = _known_counts(spark, cache, tokenizer)
-    firsts = rows.groupBy("text_sha256").agg(F.min("id").alias("first")).join(known, "text_sha256", "left_anti")
+    firsts = digests.groupBy("text_sha256").agg(F.min("id").alias("first")).join(known, "text_sha256", "left_anti")
     firsts = small_or_shuffled(stored(firsts, "uncounted_texts"))
     same = rows["id"].eqNullSafe(firsts["first"]) & (rows["text_sha256"] == firsts["text_sha256"])
     misses = rows.join(firsts, same, "left_semi").select("text_sha256", "text")
     count = partial(_counted, model_file=model_file, tokenizer=tokenizer)
     misses.mapInArrow(count, CACHE_SCHEMA).write.mode("append").parquet(cache)
 
-    digests = rows.select("id", F.octet_length("text").cast("long").alias("n_bytes"), "text_sha256")
-    return digests.join(_known_counts(spark, cache, tokenizer), "text_sha256").select(
-        F.col("id").alias(id_col), "n_bytes", "n_tokens"
-    )
+    wanted = digests.select("text_sha256").distinct()
+    counts = stored(_known_counts(spark, cache, tokenizer).join(wanted, "text_sha256", "left_semi"), "wanted_counts")
+    return join_repeated(digests, counts, "text_sha256").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")

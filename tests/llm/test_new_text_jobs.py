@@ -13,7 +13,19 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from shelfwise.llm import alignment, fingerprints, host_rules, packing, personal_data, prefix_trie, toxicity, words
+from shelfwise.llm import (
+    alignment,
+    exact_dedup,
+    fingerprints,
+    host_rules,
+    packing,
+    personal_data,
+    prefix_trie,
+    store,
+    token_counts,
+    toxicity,
+    words,
+)
 from tests.llm.test_text_jobs import SCHEMA, odd_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -249,3 +261,24 @@ def _joined(every):
     """Words as one text's bytes and offsets."""
     data = np.frombuffer(" ".join(every).encode(), np.uint8)
     return data, np.array([0, len(data)])
+
+
+def test_common_texts_beyond_the_broadcast_bound(docs, monkeypatch):
+    """The same rows when common keys are split off and the others shuffled."""
+
+    def results():
+        counts = token_counts.count_tokens(docs, tokenizer("piece_bpe_32k.model"))
+        return [sorted(map(str, df.collect())) for df in (exact_dedup.duplicate_report(docs), counts)]
+
+    whole = results()
+    monkeypatch.setattr(store, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(store, "COMMON_ROWS", 2)
+    assert results() == whole
+
+
+def test_rows_delivered_twice_keep_their_own_columns(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (2, "a", "y"), (2, "a", "y"), (3, "b", "z"), (None, None, "n"), (None, "", "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _digest string")
+    kept = exact_dedup.without_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["_digest"]) for r in kept.collect()) == [(0, "n"), (2, "y"), (3, "z")]
