@@ -19,8 +19,11 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 # Sequences that a task keeps open at a time.
 OPEN_SEQUENCES = 4096
-# Pieces that a task gathers before it places them, longest first.
-LOOKAHEAD = 50_000
+# Pieces that a task gathers before it places them, longest first.  With their ids
+# they take 32 MB at most for sequences of 1024 tokens.
+LOOKAHEAD = 8192
+# Pieces that a task hands over at a time.
+BATCH_PIECES = 1024
 # Distinct words whose ids a task remembers, and their longest length.
 CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
@@ -142,7 +145,7 @@ def _packed(
     end = array("I", [END_ID]).tobytes()
     waiting: list[tuple] = []
 
-    def placed() -> pa.RecordBatch:
+    def placed() -> Iterator[pa.RecordBatch]:
         waiting.sort(key=lambda row: -row[3])
         rows = [(*row, *sequences.place(row[3])) for row in waiting]
         waiting.clear()
@@ -150,21 +153,20 @@ def _packed(
         columns[6] = [task + sequence for sequence in columns[6]]
         names = ["id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+        batch = pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+        for first in range(0, len(batch), BATCH_PIECES):
+            yield batch.slice(first, BATCH_PIECES)
 
-    held = 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             ids = encoder.encode(text.as_py() or "") + end
             for number, (start, length) in enumerate(pieces(len(ids) // 4, size)):
                 own = ids[4 * start : 4 * (start + length)]
                 waiting.append((doc_id, number, start, length, zlib.crc32(own), own if with_ids else None))
-                held += len(own) if with_ids else 0
-            if len(waiting) >= LOOKAHEAD or held > 64 << 20:
-                yield placed()
-                held = 0
+                if len(waiting) == LOOKAHEAD:
+                    yield from placed()
     if waiting:
-        yield placed()
+        yield from placed()
 
 
 def pack_documents(

@@ -77,6 +77,7 @@ def test_packed_sequences(spark, folder, texts):
         covered[row.doc_id] += row.length
         filled.setdefault(row.sequence_id, []).append((row.offset, row.length))
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert len(filled) <= 1.02 * sum(covered.values()) / 1024 + 1
     for places in filled.values():
         end = 0
         for offset, length in sorted(places):
