@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import dot, is_zero_vector, norm, vector_length
 from shelfwise.operators.interactions import build_interactions
-from shelfwise.operators.joins import DERIVED_SALT_BUCKETS, skew_aware_join
+from shelfwise.operators.joins import DEFAULT_HOT_ROWS, DERIVED_SALT_BUCKETS, hot_keys, salted_join, skew_aware_join
 from shelfwise.operators.vector_tiles import DECIMALS
 from shelfwise.plans.model import user_top_k
 from shelfwise.sources.tables import Tables
@@ -33,20 +33,24 @@ def explain_recommendations(
 
     A user's short list goes to that user's liked products, so someone with very
     many of them is spread over several tasks, and each task keeps its best only.
+    The lists carry vectors and are never broadcast.
     """
     dim = vector_length(item_factors)
     vectors = item_factors.filter(~is_zero_vector(F.col("features"))).select(
         F.col("id").alias("num_product"), "features", norm(F.col("features")).alias("norm")
     )
-    listed = skew_aware_join(
-        recommendations.select("num_id", "rank", "num_product"), vectors, "num_product", salt_buckets=DERIVED_SALT_BUCKETS
-    )
+    width = 64 + 4 * (dim or 0)
+
+    def with_vectors(rows: DataFrame) -> DataFrame:
+        return skew_aware_join(rows, vectors, "num_product", salt_buckets=DERIVED_SALT_BUCKETS, row_bytes=width)
+
+    listed = with_vectors(recommendations.select("num_id", "rank", "num_product"))
     lists = listed.groupBy("num_id").agg(
         F.collect_list(F.struct("rank", "num_product", "features", "norm")).alias("listed")
     )
-    liked = interactions.filter(F.col("rating") >= liked_stars).select("num_id", "num_product").distinct()
-    liked = skew_aware_join(liked, vectors, "num_product", salt_buckets=DERIVED_SALT_BUCKETS)
-    pairs = skew_aware_join(liked, lists, "num_id", salt_buckets=DERIVED_SALT_BUCKETS).select(
+    liked = interactions.filter(F.col("rating") >= liked_stars).select("num_id", "num_product").distinct().checkpoint()
+    hot = hot_keys(liked, "num_id", DEFAULT_HOT_ROWS)
+    pairs = salted_join(with_vectors(liked), lists, "num_id", "inner", DERIVED_SALT_BUCKETS, hot).select(
         "num_id", F.col("num_product").alias("reason"), "features", "norm", F.explode("listed").alias("to")
     )
     cosine = dot(F.col("features"), F.col("to.features"), dim) / (F.col("norm") * F.col("to.norm"))

@@ -19,3 +19,13 @@ def test_reasons_with_odd_rows(spark):
     }
     assert {r.num_id: r.similarity for r in rows if r.num_id > 7} == {8: None, 9: -1.0, 10: None}
     assert explain_recommendations(top.limit(0), rated, items).count() == 0
+
+
+def test_only_vectors_are_broadcast(spark):
+    """Users' lists hold ten vectors each, so a broadcast of them would fill the driver."""
+    items = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "id long, features array<float>")
+    top = spark.createDataFrame([(7, 1, 1)], "num_id long, rank int, num_product long")
+    rated = spark.createDataFrame([(7, 2, 5.0)], "num_id long, num_product long, rating double")
+    explained = explain_recommendations(top, rated, items)
+    assert explained._jdf.queryExecution().analyzed().toString().count("strategy=broadcast") == 2
+    assert [tuple(r)[:4] for r in explained.collect()] == [(7, 1, 1, 2)]
