@@ -1,8 +1,9 @@
 """Lists for users and pages that are built from a saved model's vectors."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from shelfwise.plans import feeds, model, refresh
+from shelfwise.plans import enrichment, feeds, model, refresh
 
 
 def test_new_users_get_ridge_vectors_and_lists(spark, tables_dir):
@@ -38,3 +39,20 @@ def test_page_feeds_hold_the_cards_of_all_feeds(spark, tables_dir):
     assert [len(r.cards) for r in pages if r.page == "top"] == [10]
     assert cards["user"] == feeds.user_feed_from_tables(spark, folder).count()
     assert cards["product"] == feeds.similar_product_feed_from_tables(spark, folder).count()
+
+
+def test_lists_by_product_run_the_search_once(spark, tables_dir, monkeypatch):
+    seen, search = spark.sparkContext.accumulator(0), model.user_top_k
+
+    def counted(*args):
+        def count(batches):
+            for pdf in batches:
+                seen.add(len(pdf))
+                yield pdf
+
+        top = search(*args)
+        return top.mapInPandas(count, top.schema)
+
+    monkeypatch.setattr(model, "user_top_k", counted)
+    lists = enrichment.enriched_product_lists_from_tables(spark, tables_dir("sf0.001"))
+    assert lists.select(F.explode("recommendations")).count() == seen.value > 0
