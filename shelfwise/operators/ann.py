@@ -1,7 +1,7 @@
 """Approximate top-k by an index that is built once and loaded afterwards.
 
 Item vectors (unit-normalised for cosine search) are clustered with Spark ML's
-``KMeans`` into about sqrt(n) lists, which become tiles on the shared folder (see
+``KMeans`` into about sqrt(n) lists, 128 at most, which become tiles on the shared folder (see
 ``vector_tiles``).  A query reads only the tiles with the highest bounds of its
 scores; how many is measured when the index is built, on sampled queries whose
 exact best items are found too.  Returned scores are exact for the pairs
@@ -33,6 +33,7 @@ from shelfwise.operators.vector_tiles import (
     Tiles,
     best_in_tiles,
     clustered,
+    clusters_for,
     query_vectors,
     search_tiles,
     tiles_from,
@@ -103,7 +104,7 @@ def vector_index(
             return VectorIndex(tiles_from(rows.drop("folder", "n_probe"), about.folder, cosine), about.n_probe)
     except AnalysisException:
         pass  # not built yet
-    lists = clustered(candidates, n, min(n, n_lists or round(math.sqrt(n))), cosine, seed)
+    lists = clustered(candidates, n, min(n, n_lists or clusters_for(n)), cosine, seed)
     tiles = write_tiles(lists, n, f"{saved}/{new_run_dir(spark, 'files').rpartition('/')[2]}", cosine)
     sample = queries.orderBy(F.xxhash64("id", F.lit(seed))).limit(SAMPLED_QUERIES)
     n_probe = _fewest_probes(sample, tiles, k, exclude_self, recall)

@@ -12,8 +12,6 @@ candidate id ascending, so equal scores rank the same on every engine.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from shelfwise.operators.vector_tiles import (
     RESULT_SCHEMA,
     TILE_ROWS,
     clustered,
+    clusters_for,
     search_tiles,
     write_tiles,
 )
@@ -68,6 +67,6 @@ def top_k_scores(
     if not n:
         return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
     if cosine and n > tile_rows:
-        c = clustered(c, n, math.isqrt(n), cosine)
+        c = clustered(c, n, clusters_for(n), cosine)
     tiles = write_tiles(c, n, new_run_dir(queries.sparkSession, "vector_tiles"), cosine, tile_rows)
     return search_tiles(q, tiles, k, exclude_self, decimals)

@@ -173,3 +173,7 @@ def test_unrounded_scores_never_rise_with_the_rank(spark):
     user = spark.createDataFrame([(1, [1.0])], "id long, features array<double>")
     assert [c for c, _ in as_lists(top_k_scores(user, items))[1]] == [1, 2, 3]
     assert [c for c, _ in as_lists(top_k_scores(user, items, decimals=None))[1]] == [2, 3, 1]
+
+
+def test_clusters_stay_few_enough_to_compare_on_the_driver():
+    assert [vector_tiles.clusters_for(n) for n in (1, 2500, 720_000)] == [1, 50, 128]
