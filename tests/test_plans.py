@@ -33,3 +33,19 @@ def test_no_nested_loop_joins_in_feeds(spark, tables_dir):
 
     plan = executed(feeds.resolve_product_requests_from_tables(spark, tables_dir("sf0.01")))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_recommendations_are_dealt_out_before_they_get_metadata(spark, tables_dir):
+    from shelfwise.plans import enrichment
+    from shelfwise.sources.tables import Tables
+
+    t = Tables(spark, tables_dir("sf0.01"))
+    recs = t.products().selectExpr("num % 7 AS num_id", "num AS num_product", "CAST(num % 5 AS FLOAT) AS rating")
+    laid_out = enrichment.cluster_by_product(recs, t.products(), t.product_meta(), partitions=3)
+    # A plan names the last step first.
+    below = executed(laid_out).partition("rangepartitioning")[2]
+    assert below and "Join" not in below.partition("BroadcastExchange")[0]
+    rows = laid_out.drop("metadata").collect()
+    plain = enrichment.attach_metadata(recs, t.products(), t.product_meta()).drop("metadata").collect()
+    assert sorted(rows) == sorted(plain)
+    assert rows == sorted(rows, key=lambda r: (r.num_product, -r.rating, r.num_id))
